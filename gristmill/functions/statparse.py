@@ -65,11 +65,12 @@ def table_name(norm: Column) -> Column:
 
 
 def parse_stat_lines(df: DataFrame, line_col: str = "line",
-                     keep: tuple[str, ...] = ("msg_id", "exec_id")) -> DataFrame:
+                     keep: tuple[str, ...] = ("msg_id", "exec_id"), all_lines: bool = False) -> DataFrame:
     """One row per I/O, segment or timing line with its kind, table name and counters.
 
     Lines of other shapes (row counts, headers, warnings, lines cut before their label) give no
-    row. Counters that do not belong to a line's kind are null.
+    row, unless ``all_lines`` keeps them with a null kind. Counters that do not belong to a
+    line's kind are null.
     """
     norm = normalized_line(F.col(line_col))
     with_norm = df.select(*[F.col(c) for c in keep], norm.alias("_norm"))
@@ -77,9 +78,9 @@ def parse_stat_lines(df: DataFrame, line_col: str = "line",
     counters = []
     for name, label in COUNTER_LABELS:
         counters.append(counter(F.col("_norm"), label).alias(name))
-    return (with_norm.select(*[F.col(c) for c in keep], kind.alias("kind"),
-                             table_name(F.col("_norm")).alias("table_name"), *counters)
-            .where(F.col("kind").isNotNull()))
+    parsed = with_norm.select(*[F.col(c) for c in keep], kind.alias("kind"),
+                              table_name(F.col("_norm")).alias("table_name"), *counters)
+    return parsed if all_lines else parsed.where(F.col("kind").isNotNull())
 
 
 def complete_line(kind: Column | None = None) -> Column:

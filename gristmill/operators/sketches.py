@@ -1,0 +1,52 @@
+"""Frequent-item (heavy hitter) estimation with mergeable Misra-Gries summaries.
+
+Each task reduces its rows to at most ``counters`` (item, count) pairs: it counts its items and
+subtracts the (counters+1)-th largest count, dropping what falls to zero. Summaries merge by
+adding counts per item, which Spark does with an ordinary aggregate over at most
+``counters`` x tasks rows. Every estimate is below the true count by at most
+``N / (counters + 1)``, so every item above that share of ``N`` survives.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _summarise(column: str, counters: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: pd.Series | None = None
+        for batch in batches:
+            vc = batch[column].value_counts(dropna=False)
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+            if len(counts) > 4 * counters:
+                counts = _prune(counts, counters)
+        if counts is None or counts.empty:
+            return
+        counts = _prune(counts, counters)
+        yield pd.DataFrame({"item": counts.index.astype("Int64"), "count": counts.values.astype("int64")})
+    return summarise
+
+
+def _prune(counts: pd.Series, counters: int) -> pd.Series:
+    """Keep the largest ``counters`` counts, minus the next largest (the Misra-Gries step)."""
+    if len(counts) <= counters:
+        return counts
+    ordered = counts.sort_values(ascending=False)
+    cut = ordered.iloc[counters]
+    kept = ordered.iloc[:counters] - cut
+    return kept[kept > 0]
+
+
+def frequent_items(df: DataFrame, column: str, counters: int = 1000) -> DataFrame:
+    """Estimated counts (``item``, ``est_count``) of the frequent values of a bigint column.
+
+    Estimates never exceed the true count and fall short by at most N / (counters + 1).
+    """
+    schema = T.StructType([T.StructField("item", T.LongType()), T.StructField("count", T.LongType())])
+    partial = df.select(column).mapInPandas(_summarise(column, counters), schema)
+    return partial.groupBy("item").agg(F.sum("count").alias("est_count"))

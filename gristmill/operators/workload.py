@@ -104,3 +104,60 @@ def normalized_hint(hint: str = "hint"):
     """Upper-cased hint without surrounding white space; null or empty reads as 'NONE'."""
     cleaned = F.upper(F.regexp_replace(F.col(hint), r"^\s+|\s+$", ""))
     return F.when(cleaned.isNull() | (cleaned == ""), F.lit("NONE")).otherwise(cleaned)
+
+
+STATS_COLUMNS = ["query_id", "exec_count", "total_grant_kb", "min_grant_kb", "max_grant_kb",
+                 "total_used_kb", "min_used_kb", "max_used_kb", "total_elapsed_us", "last_grant_kb",
+                 "last_elapsed_us", "last_ts"]
+
+
+def cumulative_stats(runs: DataFrame) -> DataFrame:
+    """Mergeable per-statement statistics of a set of runs (one row per exec_id).
+
+    Besides the reported columns it keeps ``last_exec_id`` so that two partial results can be
+    merged by :func:`merge_stats` with the same (ts, exec_id) tie-break.
+    """
+    last = F.max_by(F.struct("granted_kb", "elapsed_us", "ts", "exec_id"), F.struct("ts", "exec_id"))
+    return runs.groupBy("query_id").agg(
+        F.count(F.lit(1)).alias("exec_count"),
+        F.sum("granted_kb").alias("total_grant_kb"), F.min("granted_kb").alias("min_grant_kb"),
+        F.max("granted_kb").alias("max_grant_kb"),
+        F.sum("used_kb").alias("total_used_kb"), F.min("used_kb").alias("min_used_kb"),
+        F.max("used_kb").alias("max_used_kb"),
+        F.sum("elapsed_us").alias("total_elapsed_us"),
+        last.alias("_last")).select(
+        *STATS_COLUMNS[:9],
+        F.col("_last.granted_kb").alias("last_grant_kb"),
+        F.col("_last.elapsed_us").alias("last_elapsed_us"),
+        F.col("_last.ts").alias("last_ts"),
+        F.col("_last.exec_id").alias("last_exec_id"))
+
+
+def merge_stats(current: DataFrame, new: DataFrame) -> DataFrame:
+    """Fold statistics of new runs into the current table: matched statements are updated,
+    new ones inserted. Runs in ``new`` must not already be counted in ``current``."""
+    a, b = current.alias("a"), new.alias("b")
+    j = a.join(b, on="query_id", how="full_outer")
+
+    def add(c):
+        x, y = F.col(f"a.{c}"), F.col(f"b.{c}")
+        return F.when(x.isNull(), y).when(y.isNull(), x).otherwise(x + y).alias(c)
+
+    def last_of(side):
+        return F.when(F.col(f"{side}.last_ts").isNotNull() | F.col(f"{side}.last_exec_id").isNotNull(),
+                      F.struct(F.col(f"{side}.last_ts").alias("ts"),
+                               F.col(f"{side}.last_exec_id").alias("exec_id"),
+                               F.col(f"{side}.last_grant_kb").alias("granted_kb"),
+                               F.col(f"{side}.last_elapsed_us").alias("elapsed_us")))
+
+    last = F.greatest(last_of("a"), last_of("b"))
+    return j.select(
+        "query_id", add("exec_count"), add("total_grant_kb"),
+        F.least("a.min_grant_kb", "b.min_grant_kb").alias("min_grant_kb"),
+        F.greatest("a.max_grant_kb", "b.max_grant_kb").alias("max_grant_kb"),
+        add("total_used_kb"),
+        F.least("a.min_used_kb", "b.min_used_kb").alias("min_used_kb"),
+        F.greatest("a.max_used_kb", "b.max_used_kb").alias("max_used_kb"),
+        add("total_elapsed_us"),
+        last.granted_kb.alias("last_grant_kb"), last.elapsed_us.alias("last_elapsed_us"),
+        last.ts.alias("last_ts"), last.exec_id.alias("last_exec_id"))

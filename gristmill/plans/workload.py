@@ -405,3 +405,15 @@ def approx_distinct_statements_per_day(spark: SparkSession, root: str, rsd: floa
     return r.groupBy(F.to_date("ts").alias("run_day")).agg(
         F.countDistinct("exec_id").alias("runs"),
         F.approx_count_distinct("query_id", rsd).alias("statements"))
+
+
+def approx_top_statements_by_runs(spark: SparkSession, root: str, k: int = 20,
+                                  counters: int = 1000) -> DataFrame:
+    """The ``k`` most frequent statements by estimated run count, from mergeable frequent-item
+    summaries (no exact per-statement count is formed). Estimates fall short of the true
+    count by at most runs / (``counters`` + 1)."""
+    from gristmill.operators.sketches import frequent_items
+    r = runs(spark, root, "query_id")
+    est = frequent_items(r, "query_id", counters).select(
+        F.col("item").alias("query_id"), F.col("est_count").alias("est_runs"))
+    return top_k(est, k, "est_runs", ["query_id"])
