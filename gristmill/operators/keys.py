@@ -5,6 +5,11 @@
 on a unique ordering, each task numbers its own rows, and every partition adds the row count of
 the partitions before it. The per-partition counts are one row per partition, so the table of
 offsets has a proven small size and is broadcast.
+
+The numbered rows are checkpointed (written once to the shared checkpoint folder) before the
+counts are taken: a physical partition number is only meaningful for one materialisation, and
+two separately planned passes could sample different range bounds. The checkpoint also cuts
+the lineage, so a lost executor re-reads the numbered rows instead of renumbering them.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gristmill.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id: partition index above bit 33, row index below
 
 
@@ -26,12 +33,14 @@ def identity_keys(df: DataFrame, order_by: Sequence[str], start: int = 1, step:
     pass). Keys continue across appends by passing ``start`` = last key + ``step``.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or spark.sparkContext.defaultParallelism
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     mono = F.monotonically_increasing_id()
     numbered = (ordered.withColumn("_mono", mono)
                 .withColumn("_part", F.shiftright(F.col("_mono"), _LOCAL_BITS))
-                .withColumn("_local", F.col("_mono").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+                .withColumn("_local", F.col("_mono").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+                .checkpoint(eager=True))
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     w = Window.orderBy("_part")
     offsets = counts.select(
