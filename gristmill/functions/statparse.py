@@ -9,23 +9,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Counter columns and the label that precedes each number in a statistics line. A look-behind
-# keeps 'logical reads' from matching inside 'lob logical reads' (likewise for physical and
-# read-ahead reads).
+# Counter columns and the label that precedes each number in a statistics line, lower case.
 COUNTER_LABELS = [
-    ("scan_count", r"Scan count"),
-    ("logical_reads", r"(?<!lob )logical reads"),
-    ("physical_reads", r"(?<!lob )physical reads"),
-    ("read_ahead_reads", r"(?<!lob )read-ahead reads"),
-    ("lob_logical_reads", r"lob logical reads"),
-    ("lob_physical_reads", r"lob physical reads"),
-    ("lob_read_ahead_reads", r"lob read-ahead reads"),
-    ("segment_reads", r"Segment reads"),
-    ("segment_skipped", r"segment skipped"),
-    ("cpu_ms", r"CPU time ="),
-    ("elapsed_ms", r"elapsed time ="),
+    ("scan_count", "scan count"),
+    ("logical_reads", "logical reads"),
+    ("physical_reads", "physical reads"),
+    ("read_ahead_reads", "read-ahead reads"),
+    ("lob_logical_reads", "lob logical reads"),
+    ("lob_physical_reads", "lob physical reads"),
+    ("lob_read_ahead_reads", "lob read-ahead reads"),
+    ("segment_reads", "segment reads"),
+    ("segment_skipped", "segment skipped"),
+    ("cpu_ms", "cpu time ="),
+    ("elapsed_ms", "elapsed time ="),
 ]
 
+# One pattern finds every "label number" pair of a (lower-cased) line. The 'lob' labels come first in the
+# alternation, so 'logical reads' never matches inside 'lob logical reads'; a number counts
+# only when a non-digit follows it, so a line cut inside (or right after) a number gives null.
+_LABELS = sorted((label for _, label in COUNTER_LABELS), key=lambda x: (not x.startswith("lob"), x))
+PAIR_PATTERN = "(" + "|".join(_LABELS) + r") ?(\d+)(?=\D)"
+
 IO_COUNTERS = [name for name, _ in COUNTER_LABELS[:7]]
 SEGMENT_COUNTERS = ["segment_reads", "segment_skipped"]
 TIME_COUNTERS = ["cpu_ms", "elapsed_ms"]
@@ -33,9 +37,14 @@ PARSED_COLUMNS = (["msg_id", "exec_id", "kind", "table_name"]
                   + [name for name, _ in COUNTER_LABELS])
 
 
+# White space trimmed from both ends of a line: space, tab, line feed, vertical tab, form feed
+# and carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def normalized_line(line: Column) -> Column:
     """Trim surrounding white space (carriage returns included) and read runs of spaces as one."""
-    trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
+    trimmed = F.trim(line, F.lit(WHITE_SPACE))
     return F.regexp_replace(trimmed, r" {2,}", " ")
 
 
@@ -47,15 +56,14 @@ def line_kind(norm: Column) -> Column:
             .when(F.instr(lower, "cpu time") > 0, F.lit("time")))
 
 
-def counter(norm: Column, label_regex: str) -> Column:
-    """The integer after ``label``; null when the label is absent or the number is cut off.
-
-    A number counts only when a non-digit follows it: a line truncated inside a number (or
-    right after it) gives null rather than a wrong smaller value.
-    """
-    pattern = rf"(?i){label_regex} ?(\d+)(?=\D)"
-    digits = F.regexp_extract(norm, pattern, 1)
-    return F.when(digits != "", digits).try_cast("bigint")
+def counters(labels: Column, numbers: Column) -> list[Column]:
+    """Every counter of a line from its (lower-case labels, numbers) arrays, null when its label
+    or a complete number is missing."""
+    out = []
+    for name, label in COUNTER_LABELS:
+        pos = F.array_position(labels, label)
+        out.append(F.when(pos > 0, F.element_at(numbers, pos.cast("int"))).try_cast("bigint").alias(name))
+    return out
 
 
 def table_name(norm: Column) -> Column:
@@ -72,15 +80,18 @@ def parse_stat_lines(df: DataFrame, line_col: str = "line",
     row, unless ``all_lines`` keeps them with a null kind. Counters that do not belong to a
     line's kind are null.
     """
-    norm = normalized_line(F.col(line_col))
-    with_norm = df.select(*[F.col(c) for c in keep], norm.alias("_norm"))
-    kind = line_kind(F.col("_norm"))
-    counters = []
-    for name, label in COUNTER_LABELS:
-        counters.append(counter(F.col("_norm"), label).alias(name))
-    parsed = with_norm.select(*[F.col(c) for c in keep], kind.alias("kind"),
-                              table_name(F.col("_norm")).alias("table_name"), *counters)
-    return parsed if all_lines else parsed.where(F.col("kind").isNotNull())
+    # Each step is its own projection so the regular expressions run once per line, however
+    # many output columns read their result.
+    with_norm = df.select(*[F.col(c) for c in keep], normalized_line(F.col(line_col)).alias("_norm"))
+    with_kind = with_norm.withColumn("kind", line_kind(F.col("_norm")))
+    if not all_lines:
+        with_kind = with_kind.where(F.col("kind").isNotNull())
+    pairs = with_kind.select(
+        *[F.col(c) for c in keep], "kind", table_name(F.col("_norm")).alias("table_name"),
+        F.regexp_extract_all(F.lower("_norm"), F.lit(PAIR_PATTERN), 1).alias("_labels"),
+        F.regexp_extract_all(F.lower("_norm"), F.lit(PAIR_PATTERN), 2).alias("_numbers"))
+    return pairs.select(*[F.col(c) for c in keep], "kind", "table_name",
+                        *counters(F.col("_labels"), F.col("_numbers")))
 
 
 def complete_line(kind: Column | None = None) -> Column:
