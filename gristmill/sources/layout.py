@@ -56,3 +56,23 @@ def clustered_copy(df: DataFrame, by: str, path: str, partitions: int | None = N
     (df.repartitionByRange(n, by).sortWithinPartitions(by)
        .write.mode("overwrite").parquet(path))
     return path
+
+
+def bucketed_copy(df: DataFrame, keys: Sequence[str], buckets: int | None = None,
+                  name: str = "bucketed") -> DataFrame:
+    """Write ``df`` once as a table bucketed on ``keys`` under the shared folder and read it back.
+
+    The copy is hash-partitioned on ``keys`` in the same way as a shuffle, so every later
+    aggregate, window or join keyed on ``keys`` reads its buckets in place: several branches
+    of one plan share a single shuffle of the data instead of each shuffling it again. Rows are
+    repartitioned on ``keys`` first, so each task writes exactly one bucket file.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    path = work_path(spark, table)
+    (df.repartition(n, *keys).write.bucketBy(n, *keys).option("path", path)
+       .mode("errorifexists").saveAsTable(table))
+    return spark.table(table)
