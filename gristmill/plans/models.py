@@ -13,21 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.operators.models import cluster_profiles, needed_memory, run_profiles, spill_probability
-from gristmill.plans.common import runs
+from gristmill.plans.common import load, runs
 
 TRAIN_BEFORE = dt.datetime(2026, 5, 1)
 
 
-def _split(df: DataFrame, cut: dt.datetime):
+def _split(spark: SparkSession, root: str, cut: dt.datetime, *columns: str):
+    """Training and later runs, one row per exec_id each.
+
+    Copies of a run share its ts, so filtering before the de-duplication is exact, and each
+    side shuffles only its own runs instead of both shuffling the whole log.
+    """
+    raw = load(spark, root, "exec_runs", "exec_id", *columns)
     before = F.col("ts") < F.lit(cut).cast("timestamp_ntz")
-    return df.where(before), df.where(~before)
+    return (raw.where(before).dropDuplicates(["exec_id"]),
+            raw.where(~before).dropDuplicates(["exec_id"]))
 
 
 def spill_classifier(spark: SparkSession, root: str, train_before: dt.datetime = TRAIN_BEFORE) -> DataFrame:
     """P(spill) for each run from the training cut-off on: the share of its statement's earlier
     runs that needed more memory than this run was granted."""
-    r = runs(spark, root, "query_id", "ts", "granted_kb", "ideal_kb")
-    train, test = _split(r, train_before)
+    train, test = _split(spark, root, train_before, "query_id", "ts", "granted_kb", "ideal_kb")
     scored = spill_probability(train.select("query_id", "ideal_kb"),
                                test.select("exec_id", "query_id", "granted_kb"))
     return scored.select("exec_id", "p_spill")
@@ -36,8 +42,7 @@ def spill_classifier(spark: SparkSession, root: str, train_before: dt.datetime =
 def ideal_grant_regression(spark: SparkSession, root: str, train_before: dt.datetime = TRAIN_BEFORE) -> DataFrame:
     """Predicted memory need of each run from the training cut-off on: its statement's median
     need over the training runs, else the run's own grant."""
-    r = runs(spark, root, "query_id", "ts", "granted_kb", "ideal_kb")
-    train, test = _split(r, train_before)
+    train, test = _split(spark, root, train_before, "query_id", "ts", "granted_kb", "ideal_kb")
     pred = needed_memory(train.select("query_id", "ideal_kb"),
                          test.select("exec_id", "query_id", "granted_kb"))
     return pred.select("exec_id", "pred_kb")

@@ -71,10 +71,11 @@ def amplified_orders_build(spark: SparkSession, root: str, copies: int = 30, see
 
 
 def identity_keys_append(spark: SparkSession, root: str, target: str | None = None,
-                         max_batches: int | None = None) -> DataFrame:
+                         max_batches: int | None = 366) -> DataFrame:
     """Append the sales in arrival batches (one per calendar day of loaded_at, oldest first)
     with gap-free keys ranked by (loaded_at, sale_id) that continue across appends and resume
-    after a stop; returns the keyed table."""
+    after a stop; returns the keyed table. Each append job takes up to ``max_batches`` daily
+    batches (None: all pending ones)."""
     target = target or work_path(spark, "sales_keyed", fresh=True)
     sales = load(spark, root, "sale_records")
     while append_keyed_batches(sales, target, F.to_date("loaded_at"), ["loaded_at", "sale_id"],
