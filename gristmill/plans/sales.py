@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gristmill.functions.scalar import random_uniform
 from gristmill.functions.sqlfuncs import define_months_table
-from gristmill.operators.relational import sort_by_aggregate, top_k
+from gristmill.operators.relational import cte_query, sort_by_aggregate, top_k
 from gristmill.operators.sales import daily_totals
 from gristmill.plans.common import load
 from gristmill.sources.layout import columnar_copy
@@ -49,17 +49,21 @@ COLUMNAR_COPY_DAILY_TOTALS_SQL = DAILY_SALES_TOTALS_SQL
 
 
 def monthly_sales_by_name(spark: SparkSession, root: str) -> DataFrame:
-    """Sales, total and freight per calendar month, labelled with the English month name."""
+    """Sales, total and freight per calendar month, labelled with the English month name.
+
+    A SQL ``WITH`` query over the sales table joined to the ``months_table()`` table function;
+    the function's twelve rows are broadcast, which is safe whatever the data size.
+    """
     sales = load(spark, root, "sale_records", "sale_date", "total", "freight")
     months = define_months_table(spark)
-    per_month = (sales.where(F.col("sale_date").isNotNull())
-                 .groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month_id"))
-                 .agg(F.count(F.lit(1)).alias("sales"), F.sum("total").alias("total"),
-                      F.sum("freight").alias("freight")))
-    # The month table has twelve rows by definition, so broadcasting it is always safe.
-    names = F.broadcast(spark.sql(f"SELECT month, month_id FROM {months}()"))
-    return (per_month.join(names, on="month_id", how="left")
-            .select("year", "month_id", "month", "sales", "total", "freight"))
+    return cte_query(spark, f"""
+        WITH per_month AS (
+            SELECT year(sale_date) AS year, month(sale_date) AS month_id, count(*) AS sales,
+                   sum(total) AS total, sum(freight) AS freight
+            FROM {{sales}} WHERE sale_date IS NOT NULL
+            GROUP BY year(sale_date), month(sale_date))
+        SELECT /*+ BROADCAST(m) */ p.year, p.month_id, m.month, p.sales, p.total, p.freight
+        FROM per_month p LEFT JOIN {months}() m ON m.month_id = p.month_id""", sales=sales)
 
 
 MONTHLY_SALES_BY_NAME_SQL = """
