@@ -34,8 +34,8 @@ def identity_keys(df: DataFrame, order_by: Sequence[str], start: int = 1, step:
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or spark.sparkContext.defaultParallelism
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
+    ordered = ranged.sortWithinPartitions(*order_by)
     mono = F.monotonically_increasing_id()
     numbered = (ordered.withColumn("_mono", mono)
                 .withColumn("_part", F.shiftright(F.col("_mono"), _LOCAL_BITS))

@@ -51,10 +51,11 @@ def clustered_copy(df: DataFrame, by: str, path: str, partitions: int | None = N
 
     Each output file covers a narrow, non-overlapping range of ``by`` and is sorted inside, so
     Parquet min/max statistics let a range filter on ``by`` skip whole files and row groups.
+    Without ``partitions`` the range count follows ``spark.sql.shuffle.partitions``, and
+    adaptive execution merges ranges that turn out small.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    (df.repartitionByRange(n, by).sortWithinPartitions(by)
-       .write.mode("overwrite").parquet(path))
+    ranged = df.repartitionByRange(partitions, by) if partitions else df.repartitionByRange(by)
+    ranged.sortWithinPartitions(by).write.mode("overwrite").parquet(path)
     return path
 
 
