@@ -94,3 +94,23 @@ def sample_sale_records(spark: SparkSession, root: str, fraction: float = 0.01,
     """
     sales = load(spark, root, "sale_records")
     return sales.where(random_uniform(seed, "sale_id") < F.lit(fraction))
+
+
+def late_sales_by_month(spark: SparkSession, root: str, max_days: int = 1) -> DataFrame:
+    """Per month of sale date: sales, those loaded more than ``max_days`` calendar days after
+    their sale date, and the longest delay in days. It shows how far back an incremental load
+    has to revisit daily totals. Sales without a date are left out."""
+    book = load(spark, root, "sale_records", "sale_date", "loaded_at").where(F.col("sale_date").isNotNull())
+    delay = F.datediff(F.to_date("loaded_at"), F.col("sale_date"))
+    return (book.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month_id"))
+            .agg(F.count(F.lit(1)).alias("sales"),
+                 F.count(F.when(delay > F.lit(max_days), True)).alias("late_sales"),
+                 F.max(delay).alias("max_delay_days")))
+
+
+LATE_SALES_BY_MONTH_SQL = """
+SELECT CAST(year(sale_date) AS INT) AS year, CAST(month(sale_date) AS INT) AS month_id, COUNT(*) AS sales,
+       COUNT(*) FILTER (WHERE date_diff('day', sale_date, CAST(loaded_at AS DATE)) > 1) AS late_sales,
+       CAST(MAX(date_diff('day', sale_date, CAST(loaded_at AS DATE))) AS INT) AS max_delay_days
+FROM sale_records WHERE sale_date IS NOT NULL GROUP BY 1, 2
+"""

@@ -417,3 +417,23 @@ def approx_top_statements_by_runs(spark: SparkSession, root: str, k: int = 20,
     est = frequent_items(r, "query_id", counters).select(
         F.col("item").alias("query_id"), F.col("est_count").alias("est_runs"))
     return top_k(est, k, "est_runs", ["query_id"])
+
+
+def grant_status_summary(spark: SparkSession, root: str, max_flips: int = 4) -> DataFrame:
+    """Per statement: runs in each grant feedback state and when feedback was first disabled,
+    to see at a glance which statements settle, keep adjusting or lose feedback."""
+    from gristmill.operators import sequence as seq
+    labels = grant_status_labels(spark, root, max_flips)
+    state = F.col("status")
+
+    def runs_in(label):
+        return F.count(F.when(state == label, True))
+
+    return labels.groupBy("query_id").agg(
+        F.count(F.lit(1)).alias("runs"),
+        runs_in(seq.ADJUSTING).alias("adjusting_runs"),
+        runs_in(seq.STABLE).alias("stable_runs"),
+        runs_in(seq.ACCURATE).alias("accurate_runs"),
+        runs_in(seq.UNADJUSTED).alias("unadjusted_runs"),
+        runs_in(seq.FEEDBACK_DISABLED).alias("disabled_runs"),
+        F.min(F.when(state == seq.FEEDBACK_DISABLED, F.col("ts"))).alias("disabled_from"))

@@ -11,6 +11,7 @@ from tests.oracle import assert_same
 CASES = {
     "daily_sales_totals": (sales.daily_sales_totals, sales.DAILY_SALES_TOTALS_SQL, False),
     "monthly_sales_by_name": (sales.monthly_sales_by_name, sales.MONTHLY_SALES_BY_NAME_SQL, False),
+    "late_sales_by_month": (sales.late_sales_by_month, sales.LATE_SALES_BY_MONTH_SQL, False),
     "top_sales_by_total": (sales.top_sales_by_total, sales.TOP_SALES_BY_TOTAL_SQL, True),
     "columnar_copy_daily_totals": (sales.columnar_copy_daily_totals, sales.COLUMNAR_COPY_DAILY_TOTALS_SQL, False),
     "order_base_amounts": (orders.order_base_amounts, orders.ORDER_BASE_AMOUNTS_SQL, False),
