@@ -129,3 +129,17 @@ def test_text_search_pattern_is_literal(spark):
                                 (None,)], "text string")
     got = [r.text for r in relational.filter_like(df, "text", "where unit_price between", "exec_stats").collect()]
     assert got == ["WHERE unit_price BETWEEN 1"]
+
+
+def test_case_when_convert_and_literal_table(spark):
+    from gristmill.sources.catalog import literal_table
+    df = literal_table(spark, [(1, "2018-01-01"), (5, None)], "n int, d string")
+    out = df.select(scalar.case_when([(F.col("n") > 3, "big"), (F.col("n") > 0, F.lit("small"))], "none").alias("c"),
+                    scalar.convert_type("d", "date").alias("d")).collect()
+    assert [(r.c, str(r.d) if r.d else None) for r in out] == [("small", "2018-01-01"), ("big", None)]
+
+
+def test_cte_query_names_dataframes(spark):
+    df = spark.createDataFrame([(1,), (2,), (2,)], "x long")
+    out = relational.cte_query(spark, "WITH d AS (SELECT DISTINCT x FROM {t}) SELECT count(*) AS n FROM d", t=df)
+    assert out.first().n == 2
