@@ -20,18 +20,20 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def case_when(branches: Iterable[tuple[Column, ColumnOrName]], default: ColumnOrName | None = None) -> Column:
-    """Searched CASE: the value of the first branch whose condition holds, else ``default``."""
+def case_when(branches: Iterable[tuple[Column, object]], default=None) -> Column:
+    """Searched CASE: the value of the first branch whose condition holds, else ``default``.
+
+    Values are Columns or constants (a string is a constant here, not a column name).
+    """
+    def value_of(v):
+        return v if isinstance(v, Column) else F.lit(v)
+
     out = None
     for cond, value in branches:
-        value = _col(value) if isinstance(value, (str, Column)) else F.lit(value)
-        out = F.when(cond, value) if out is None else out.when(cond, value)
+        out = F.when(cond, value_of(value)) if out is None else out.when(cond, value_of(value))
     if out is None:
         raise ValueError("case_when needs at least one branch")
-    if default is not None:
-        default = _col(default) if isinstance(default, (str, Column)) else F.lit(default)
-        out = out.otherwise(default)
-    return out
+    return out if default is None else out.otherwise(value_of(default))
 
 
 def null_default(value: ColumnOrName, default) -> Column:
