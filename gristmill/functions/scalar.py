@@ -127,4 +127,4 @@ def days_before(ts: ColumnOrName, days: ColumnOrName) -> Column:
 
 def trim_blanks(text: ColumnOrName) -> Column:
     """Drop leading and trailing spaces and tabs, keeping inner characters and case."""
-    return F.regexp_replace(_col(text), r"^[ \t]+|[ \t]+$", "")
+    return F.trim(_col(text), F.lit(" \t"))

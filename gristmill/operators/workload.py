@@ -102,7 +102,7 @@ def compare_runs(runs: DataFrame, keys: Sequence[str], config: str, baseline, ot
 
 def normalized_hint(hint: str = "hint"):
     """Upper-cased hint without surrounding white space; null or empty reads as 'NONE'."""
-    cleaned = F.upper(F.regexp_replace(F.col(hint), r"^\s+|\s+$", ""))
+    cleaned = F.upper(F.trim(F.col(hint), F.lit(" \t\n\x0b\x0c\r")))
     return F.when(cleaned.isNull() | (cleaned == ""), F.lit("NONE")).otherwise(cleaned)
 
 
