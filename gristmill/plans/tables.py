@@ -141,9 +141,10 @@ def ingest_exec_runs(spark: SparkSession, root: str, target: str | None = None)
     """Validate the raw run log, quarantine bad rows with a reason, drop re-sent copies and
     write the clean table partitioned by run day (a rerun replaces the days it writes).
 
-    One range shuffle on (run_day, exec_id) both gathers the copies of a run (for the
-    de-duplication) and gives each task a contiguous span of days, so the files per day stay
-    few while a busy day is still split over many tasks.
+    Copies collapse in an aggregate that combines them on the map side (a run re-sent many
+    times costs one row per task in the shuffle); a range shuffle on (run_day, exec_id) then
+    gives each task a contiguous span of days, so the files per day stay few while a busy day
+    is still split over many tasks.
     """
     target = target or work_path(spark, "exec_runs_clean", fresh=True)
     source = read_checked(spark, table_path(root, "exec_runs"), schemas.EXEC_RUNS)
@@ -152,8 +153,8 @@ def ingest_exec_runs(spark: SparkSession, root: str, target: str | None = None)
         .write.mode("overwrite").parquet(os.path.join(target, "_quarantine"))
     clean = (checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
              .withColumn("run_day", F.to_date("ts"))
-             .repartitionByRange("run_day", "exec_id")
-             .dropDuplicates())
+             .dropDuplicates()
+             .repartitionByRange("run_day", "exec_id"))
     write_partitions(clean, os.path.join(target, "runs"), ["run_day"])
     return spark.read.parquet(os.path.join(target, "runs"))
 
