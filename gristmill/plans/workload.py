@@ -16,7 +16,7 @@ RUN_COLUMNS = ["exec_id", "query_id", "session_id", "ts", "collected_at", "compa
                "granted_kb", "ideal_kb", "used_kb", "spilled", "elapsed_us", "cpu_us",
                "logical_reads", "physical_reads"]
 
-# De-duplicated runs in the reference SQL: copies of an exec_id are equal in every column.
+# De-duplicated runs in the result SQL: copies of an exec_id are equal in every column.
 _RUNS = "runs AS (SELECT DISTINCT * FROM exec_runs)"
 
 
@@ -318,7 +318,7 @@ def io_stats_extract(spark: SparkSession, root: str) -> DataFrame:
     return parse_stat_lines(load(spark, root, "stat_messages", "msg_id", "exec_id", "line"))
 
 
-# Reference SQL for the line parser. DuckDB's regular expressions have no look-around, so
+# Result SQL for the line parser. DuckDB's regular expressions have no look-around, so
 # "logical reads" outside "lob logical reads" is found by the character before it, and a
 # complete number by the non-digit after it.
 def _duck_counter(label: str, lob_guard: bool = False) -> str:

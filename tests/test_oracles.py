@@ -1,4 +1,4 @@
-"""Each job against its reference SQL in DuckDB, over the sf0.01 tables."""
+"""Each job against SQL stating its result, run in DuckDB over the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pytest
 from gristmill.plans import orders, sales, statements, workload
 from tests.oracle import assert_same
 
-# (job, reference SQL, whether the row order is part of the result)
+# (job, result SQL, whether the row order is part of the result)
 CASES = {
     "daily_sales_totals": (sales.daily_sales_totals, sales.DAILY_SALES_TOTALS_SQL, False),
     "monthly_sales_by_name": (sales.monthly_sales_by_name, sales.MONTHLY_SALES_BY_NAME_SQL, False),
@@ -55,6 +55,6 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_result_sql(spark, sf001, name):
     job, sql, ordered = CASES[name]
     assert_same(job(spark, sf001), sql, sf001, ordered=ordered)
