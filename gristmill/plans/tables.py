@@ -180,9 +180,11 @@ def ingest_stat_messages(spark: SparkSession, root: str, target: str | None = No
 def merge_run_batches(spark: SparkSession, runs: DataFrame, target: str, batch_of, batches) -> None:
     """Merge the runs of the given batches into the cumulative statistics at ``target``.
 
-    Runs already counted (their exec_id is in a committed batch's id list) are skipped, so a
-    copy arriving in a later batch, or a batch merged twice, changes nothing. The new
-    statistics version and the batch's id list are written before the batch is recorded.
+    The batches' runs not yet counted (their exec_id is in no committed batch) are staged once,
+    de-duplicated, as the batches' partitions of the staged-runs table; the new statistics
+    version is computed from them. A copy arriving in a later batch, or a batch merged twice,
+    therefore changes nothing. The batches are recorded only after both writes committed; a
+    rerun after a stop rewrites the same partitions and version.
     """
     batches = sorted(batches)
     manifest = committed_batches(spark, target)
@@ -195,19 +197,19 @@ def merge_run_batches(spark: SparkSession, runs: DataFrame, target: str, batch_o
     todo = [b for b in batches if b not in done]
     if not todo:
         return
-    current = (spark.read.parquet(os.path.join(target, "stats", f"v={version}"))
-               if version else None)
-    seen_path = os.path.join(target, "seen")
+    staged_path = os.path.join(target, "staged_runs")
     batch_runs = runs.withColumn("batch", batch_of).where(F.col("batch").isin(todo))
-    if done and path_exists(spark, seen_path):
-        seen = spark.read.parquet(seen_path).where(F.col("batch").isin(sorted(done))).select("exec_id")
+    if done and path_exists(spark, staged_path):
+        seen = spark.read.parquet(staged_path).where(F.col("batch").isin(sorted(done))).select("exec_id")
         batch_runs = batch_runs.join(seen, on="exec_id", how="left_anti")
-    new_runs = batch_runs.dropDuplicates(["exec_id"])
+    write_partitions(batch_runs.dropDuplicates(["exec_id"]), staged_path, ["batch"])
+    new_runs = spark.read.parquet(staged_path).where(F.col("batch").isin(todo))
     new_stats = cumulative_stats(new_runs)
-    merged = new_stats if current is None else merge_stats(current, new_stats)
+    if version:
+        current = spark.read.parquet(os.path.join(target, "stats", f"v={version}"))
+        new_stats = merge_stats(current, new_stats)
     new_version = version + 1
-    merged.write.mode("overwrite").parquet(os.path.join(target, "stats", f"v={new_version}"))
-    write_partitions(new_runs.select("exec_id", "batch"), seen_path, ["batch"])
+    new_stats.write.mode("overwrite").parquet(os.path.join(target, "stats", f"v={new_version}"))
     rows = [(b, new_version) for b in todo]
     spark.createDataFrame(rows, "mark date, last_key bigint").coalesce(1).write.mode("append") \
         .parquet(os.path.join(target, "_batches"))
@@ -220,7 +222,7 @@ def read_merged_stats(spark: SparkSession, target: str) -> DataFrame:
 
 
 def query_stats_upsert(spark: SparkSession, root: str, target: str | None = None,
-                       days_per_merge: int = 31) -> DataFrame:
+                       days_per_merge: int = 61) -> DataFrame:
     """Split the run log into daily batches by collection date and merge them, in date order,
     into the cumulative per-statement statistics table (``days_per_merge`` daily batches per
     merge pass); returns the table after the last merge."""
