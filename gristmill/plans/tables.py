@@ -180,11 +180,11 @@ def ingest_stat_messages(spark: SparkSession, root: str, target: str | None = No
 def merge_run_batches(spark: SparkSession, runs: DataFrame, target: str, batch_of, batches) -> None:
     """Merge the runs of the given batches into the cumulative statistics at ``target``.
 
-    The batches' runs not yet counted (their exec_id is in no committed batch) are staged once,
-    de-duplicated, as the batches' partitions of the staged-runs table; the new statistics
-    version is computed from them. A copy arriving in a later batch, or a batch merged twice,
-    therefore changes nothing. The batches are recorded only after both writes committed; a
-    rerun after a stop rewrites the same partitions and version.
+    The batches' runs not yet counted (their exec_id is in no committed merge) are staged
+    once, de-duplicated, as the partition of the new statistics version in the staged-runs
+    table, and the new version is computed from them. A copy arriving in a later batch, or a
+    batch merged twice, therefore changes nothing. The batches are recorded only after both
+    writes committed; a rerun after a stop rewrites the same partition and version.
     """
     batches = sorted(batches)
     manifest = committed_batches(spark, target)
@@ -197,18 +197,19 @@ def merge_run_batches(spark: SparkSession, runs: DataFrame, target: str, batch_o
     todo = [b for b in batches if b not in done]
     if not todo:
         return
+    new_version = version + 1
     staged_path = os.path.join(target, "staged_runs")
-    batch_runs = runs.withColumn("batch", batch_of).where(F.col("batch").isin(todo))
-    if done and path_exists(spark, staged_path):
-        seen = spark.read.parquet(staged_path).where(F.col("batch").isin(sorted(done))).select("exec_id")
+    batch_runs = runs.where(batch_of.isin(todo))
+    if version and path_exists(spark, staged_path):
+        seen = spark.read.parquet(staged_path).where(F.col("version") <= version).select("exec_id")
         batch_runs = batch_runs.join(seen, on="exec_id", how="left_anti")
-    write_partitions(batch_runs.dropDuplicates(["exec_id"]), staged_path, ["batch"])
-    new_runs = spark.read.parquet(staged_path).where(F.col("batch").isin(todo))
+    write_partitions(batch_runs.dropDuplicates(["exec_id"]).withColumn("version", F.lit(new_version)),
+                     staged_path, ["version"])
+    new_runs = spark.read.parquet(staged_path).where(F.col("version") == new_version)
     new_stats = cumulative_stats(new_runs)
     if version:
         current = spark.read.parquet(os.path.join(target, "stats", f"v={version}"))
         new_stats = merge_stats(current, new_stats)
-    new_version = version + 1
     new_stats.write.mode("overwrite").parquet(os.path.join(target, "stats", f"v={new_version}"))
     rows = [(b, new_version) for b in todo]
     spark.createDataFrame(rows, "mark date, last_key bigint").coalesce(1).write.mode("append") \
