@@ -107,6 +107,15 @@ def sort_by_aggregate(df: DataFrame, alias: str, *tie_break: str) -> DataFrame:
     return df.orderBy(F.col(alias).desc(), *[F.col(k).asc() for k in tie_break])
 
 
+def sort_bounded(df: DataFrame, *order: Column) -> DataFrame:
+    """Total order of a result whose row count is bounded by construction, such as one row per
+    calendar day. The rows are gathered into one partition and sorted there, which skips the
+    sampling pass and range shuffle of a distributed sort; the work before it stays parallel.
+    Use :func:`sort_ascending` or ``orderBy`` for results that grow with the data.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def top_k(df: DataFrame, k: int, by: str, tie_break: Sequence[str], descending: bool = True) -> DataFrame:
     """The first ``k`` rows by ``by`` (largest first by default), ties broken by ``tie_break``
     ascending. Planned as ``TakeOrderedAndProject``: each task keeps only its best ``k`` rows,

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gristmill.functions.scalar import inclusive_day_count, trim_blanks
+from gristmill.functions.scalar import trim_blanks
 from gristmill.functions.sqlfuncs import define_inclusive_day_count, define_to_base_currency
 from gristmill.operators.relational import (filter_between, inner_join_staged, primary_key_check,
-                                            sort_ascending, stage_table, top_k)
+                                            sort_ascending, sort_bounded, stage_table, top_k)
 from gristmill.operators.sales import (base_amount, converted_total_case as total_case,
                                        converted_total_with_function, with_rates)
 from gristmill.plans.common import load
@@ -101,10 +101,11 @@ FROM order_headers h LEFT JOIN currency_rates r ON h.rate_id = r.rate_id
 def converted_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Orders and base-currency sub-total per order day, largest total first."""
     orders = _orders_with_base(spark, root, "order_date")
-    return (orders.groupBy(F.to_date("order_date").alias("order_day"))
-            .agg(F.count(F.lit(1)).alias("orders"),
-                 F.sum("sub_total_base").cast("decimal(29,4)").alias("sub_total_base"))
-            .orderBy(F.col("sub_total_base").desc()))
+    per_day = (orders.groupBy(F.to_date("order_date").alias("order_day"))
+               .agg(F.count(F.lit(1)).alias("orders"),
+                    F.sum("sub_total_base").cast("decimal(29,4)").alias("sub_total_base")))
+    # One row per calendar day: a bounded result, ordered in one partition.
+    return sort_bounded(per_day, F.col("sub_total_base").desc())
 
 
 CONVERTED_DAILY_TOTALS_SQL = f"""
@@ -320,7 +321,3 @@ def approx_distinct_accounts_by_month(spark: SparkSession, root: str, rsd: float
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.approx_count_distinct(trim_blanks("account_number"), rsd).alias("accounts")))
 
-
-def ship_days_column():
-    """Column form of the inclusive day count, for callers that do not use the SQL function."""
-    return inclusive_day_count("order_date", "ship_date")

@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 
 from gristmill.functions.scalar import random_uniform
 from gristmill.functions.sqlfuncs import define_months_table
-from gristmill.operators.relational import cte_query, sort_by_aggregate, top_k
+from gristmill.operators.relational import cte_query, sort_bounded, top_k
 from gristmill.operators.sales import daily_totals
 from gristmill.plans.common import load
 from gristmill.sources.layout import columnar_copy
 
 
 def daily_sales_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Total and freight per sale date, largest total first (null dates form one row)."""
+    """Total and freight per sale date, largest total first (null dates form one row).
+
+    The sums are partial aggregates per task, merged in parallel; the result has one row per
+    calendar day, so it is ordered in a single partition.
+    """
     sales = load(spark, root, "sale_records", "sale_date", "total", "freight")
-    return sort_by_aggregate(daily_totals(sales, "sale_date", "total", "freight"), "total")
+    return sort_bounded(daily_totals(sales, "sale_date", "total", "freight"), F.col("total").desc())
 
 
 DAILY_SALES_TOTALS_SQL = """
@@ -40,7 +44,7 @@ def columnar_copy_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     sales = load(spark, root, "sale_records")
 
     def totals(copy: DataFrame) -> DataFrame:
-        return sort_by_aggregate(daily_totals(copy, "sale_date", "total", "freight"), "total")
+        return sort_bounded(daily_totals(copy, "sale_date", "total", "freight"), F.col("total").desc())
 
     return columnar_copy(sales, ["sale_date", "total", "freight"], totals)
 

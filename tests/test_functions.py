@@ -143,3 +143,9 @@ def test_cte_query_names_dataframes(spark):
     df = spark.createDataFrame([(1,), (2,), (2,)], "x long")
     out = relational.cte_query(spark, "WITH d AS (SELECT DISTINCT x FROM {t}) SELECT count(*) AS n FROM d", t=df)
     assert out.first().n == 2
+
+
+def test_sorts_by_aggregate_with_ties(spark):
+    df = spark.createDataFrame([(1, 5), (2, 9), (3, 5), (4, 1)], "k long, total long")
+    assert [r.k for r in relational.sort_by_aggregate(df, "total", "k").collect()] == [2, 1, 3, 4]
+    assert [r.k for r in relational.sort_bounded(df, F.col("total").desc(), F.col("k")).collect()] == [2, 1, 3, 4]
