@@ -59,6 +59,10 @@ def clustered_copy(df: DataFrame, by: str, path: str, partitions: int | None = N
     return path
 
 
+# Catalog database that holds the bucketed copies, so they never mix with user tables.
+WORK_DATABASE = "gristmill_work"
+
+
 def bucketed_copy(df: DataFrame, keys: Sequence[str], buckets: int | None = None,
                   name: str = "bucketed") -> DataFrame:
     """Write ``df`` once as a table bucketed on ``keys`` under the shared folder and read it back.
@@ -72,8 +76,9 @@ def bucketed_copy(df: DataFrame, keys: Sequence[str], buckets: int | None = None
 
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = f"{name}_{uuid.uuid4().hex[:12]}"
-    path = work_path(spark, table)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} LOCATION '{work_path(spark, WORK_DATABASE)}'")
+    table = f"{WORK_DATABASE}.{name}_{uuid.uuid4().hex[:12]}"
+    path = work_path(spark, table.replace(".", "/"))
     (df.repartition(n, *keys).write.bucketBy(n, *keys).option("path", path)
        .mode("errorifexists").saveAsTable(table))
     return spark.table(table)
