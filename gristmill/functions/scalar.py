@@ -125,6 +125,12 @@ def days_before(ts: ColumnOrName, days: ColumnOrName) -> Column:
     return _col(ts) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal. Built from text, so neither the Python process's zone nor
+    the session zone can shift it, as they can for a literal made from a datetime object."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def trim_blanks(text: ColumnOrName) -> Column:
     """Drop leading and trailing spaces and tabs, keeping inner characters and case."""
     return F.trim(_col(text), F.lit(" \t"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gristmill.functions.scalar import days_before, random_uniform
+from gristmill.functions.scalar import days_before, ntz_literal, random_uniform
 
 
 def _scaled_decimal(units, scale: int, dtype: T.DecimalType):
@@ -35,7 +35,7 @@ def generate_sales(spark: SparkSession, n: int, as_of: dt.datetime, seed: int =
     u_date = random_uniform(seed, "sale_id", F.lit(1))
     u_total = random_uniform(seed, "sale_id", F.lit(2))
     u_freight = random_uniform(seed, "sale_id", F.lit(3))
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
+    as_of_lit = ntz_literal(as_of)
     return ids.select(
         "sale_id",
         F.to_date(days_before(as_of_lit, u_date * F.lit(max_days_back))).alias("sale_date"),

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gristmill.functions.scalar import ntz_literal
 from gristmill.operators.models import cluster_profiles, needed_memory, run_profiles, spill_probability
 from gristmill.plans.common import load, runs
 
@@ -25,7 +26,7 @@ def _split(spark: SparkSession, root: str, cut: dt.datetime, *columns: str):
     side shuffles only its own runs instead of both shuffling the whole log.
     """
     raw = load(spark, root, "exec_runs", "exec_id", *columns)
-    before = F.col("ts") < F.lit(cut).cast("timestamp_ntz")
+    before = F.col("ts") < ntz_literal(cut)
     return (raw.where(before).dropDuplicates(["exec_id"]),
             raw.where(~before).dropDuplicates(["exec_id"]))
 

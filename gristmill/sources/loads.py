@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gristmill.functions.scalar import ntz_literal
 from gristmill.operators.keys import identity_keys
 from gristmill.sources.layout import path_exists
 
@@ -106,13 +107,13 @@ def load_new_rows(source: DataFrame, target: str, mark_col: str, schema: T.Struc
     """
     spark = source.sparkSession
     mark, _ = _last_committed(spark, target)
-    new = source if mark is None else source.where(F.col(mark_col) > F.lit(mark))
+    new = source if mark is None else source.where(F.col(mark_col) > ntz_literal(mark))
     typed = new.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     from_mark = "initial" if mark is None else mark.isoformat()
     stats = typed.agg(F.max(mark_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if not stats["n"]:
         return 0
-    batch = typed.where(F.col(mark_col) <= F.lit(stats["hi"])).withColumn("from_mark", F.lit(from_mark))
+    batch = typed.where(F.col(mark_col) <= ntz_literal(stats["hi"])).withColumn("from_mark", F.lit(from_mark))
     write_partitions(batch, target, ["from_mark"])
     _record_batch(spark, target, stats["hi"], None, "timestamp_ntz")
     return int(stats["n"])
