@@ -97,3 +97,21 @@ def test_approx_top_statements(spark, sf001):
             assert q in ids
     for r in got:
         assert abs(r.est_runs - exact[r.query_id]) <= 0.005 * n
+
+
+def test_sample_size_and_year_totals_are_plausible(spark, sf001):
+    from gristmill.plans import sales
+    fraction = 0.01
+    _, rows = duck_rows("SELECT sale_id, year(sale_date), CAST(total AS DOUBLE) FROM sale_records", sf001)
+    sample = {r.sale_id for r in sales.sample_sale_records(spark, sf001, fraction=fraction).collect()}
+    n = len(rows)
+    mean, sd = n * fraction, math.sqrt(n * fraction * (1 - fraction))
+    assert abs(len(sample) - mean) <= 3.3 * sd + 1
+    years = {}
+    for sale_id, year, total in rows:
+        true_sum, est_sum, sq = years.get(year, (0.0, 0.0, 0.0))
+        years[year] = (true_sum + total, est_sum + (total / fraction if sale_id in sample else 0.0),
+                       sq + total * total)
+    for true_sum, est_sum, sq in years.values():
+        sd_est = math.sqrt((1 - fraction) / fraction * sq)
+        assert abs(est_sum - true_sum) <= 3.3 * sd_est
