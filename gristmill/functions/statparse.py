@@ -48,6 +48,11 @@ def normalized_line(line: Column) -> Column:
     return F.regexp_replace(trimmed, r" {2,}", " ")
 
 
+# A label occurs in the normalised line exactly when the raw lower-cased line holds its words
+# separated by one or more spaces (normalising only trims the ends and collapses space runs).
+RAW_KIND_PATTERN = "scan +count|segment +reads|cpu +time"
+
+
 def line_kind(norm: Column) -> Column:
     """'io', 'segments' or 'time' by the label the line carries (any case), else null."""
     lower = F.lower(norm)
@@ -82,10 +87,12 @@ def parse_stat_lines(df: DataFrame, line_col: str = "line",
     """
     # Each step is its own projection so the regular expressions run once per line, however
     # many output columns read their result.
+    if not all_lines:
+        # Select the lines on the raw text: a filter on the kind itself would be pushed below
+        # the projection and normalise every line again for each of its branches.
+        df = df.where(F.lower(F.col(line_col)).rlike(RAW_KIND_PATTERN))
     with_norm = df.select(*[F.col(c) for c in keep], normalized_line(F.col(line_col)).alias("_norm"))
     with_kind = with_norm.withColumn("kind", line_kind(F.col("_norm")))
-    if not all_lines:
-        with_kind = with_kind.where(F.col("kind").isNotNull())
     pairs = with_kind.select(
         *[F.col(c) for c in keep], "kind", table_name(F.col("_norm")).alias("table_name"),
         F.regexp_extract_all(F.lower("_norm"), F.lit(PAIR_PATTERN), 1).alias("_labels"),

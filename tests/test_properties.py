@@ -78,3 +78,17 @@ def test_io_line_counters_match_python(spark, cases):
             pos = full.find(anchor)
             complete = pos >= 0 and pos + len(anchor) < cut
             assert parsed[i][name] == (value if complete else None), (full[:cut], name)
+
+
+piece = st.sampled_from(["Scan", "scan", "SCAN", "count", "Segment", "reads", "CPU", "cpu", "time",
+                         "=", "12", "Table 'x'.", ",", " ", "  ", "\t", "\r", "lob"])
+
+
+@SETTINGS
+@given(st.lists(st.lists(piece, max_size=8).map(lambda parts: " ".join(parts)), min_size=1, max_size=40))
+def test_line_selection_matches_kind_detection(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "msg_id long, line string")
+    selected = {r.msg_id for r in parse_stat_lines(df, keep=("msg_id",)).collect()}
+    tagged = {r.msg_id for r in parse_stat_lines(df, keep=("msg_id",), all_lines=True).collect()
+              if r.kind is not None}
+    assert selected == tagged
