@@ -47,6 +47,7 @@ def test_rules_on_hand_built_runs(spark):
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     got = _labels(grant_status_labels(df, max_flips=4))
+    assert got == _labels(grant_status_labels(df, max_flips=4, rows_per_bucket=2))
     pdf = pd.DataFrame(rows, columns=["exec_id", "query_id", "ts", "granted_kb", "used_kb", "spilled"])
     assert got == grant_status(pdf)
     assert got[1] == "No: FirstExecution" and got[2] == "No: Accurate Grant" and got[3] == "Unadjusted"
@@ -60,7 +61,8 @@ def test_bucket_size_does_not_change_labels(spark, sf001):
     by_day = _labels(grant_status_labels(raw, bucket_unit="DAY"))
     by_hour = _labels(grant_status_labels(raw, bucket_unit="HOUR"))
     by_month = _labels(grant_status_labels(raw, bucket_unit="MONTH"))
-    assert by_day == by_hour == by_month
+    adaptive = _labels(grant_status_labels(raw, bucket_unit="auto", rows_per_bucket=40))
+    assert by_day == by_hour == by_month == adaptive
 
 
 def test_whole_log_matches_sequential_walk(spark, sf001):
