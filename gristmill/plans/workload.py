@@ -12,10 +12,6 @@ from gristmill.operators.sequence import grant_status_labels as label_runs, last
 from gristmill.operators.workload import compare_runs, normalized_hint, query_stats_report as report
 from gristmill.plans.common import load, runs
 
-RUN_COLUMNS = ["exec_id", "query_id", "session_id", "ts", "collected_at", "compat_level", "hint",
-               "granted_kb", "ideal_kb", "used_kb", "spilled", "elapsed_us", "cpu_us",
-               "logical_reads", "physical_reads"]
-
 # De-duplicated runs in the result SQL: copies of an exec_id are equal in every column.
 _RUNS = "runs AS (SELECT DISTINCT * FROM exec_runs)"
 
