@@ -379,10 +379,11 @@ FROM a LEFT JOIN r ON r.exec_id = a.exec_id
 """
 
 
-def approx_elapsed_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+def approx_elapsed_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
     """Per statement: exact run count and approximate 50th, 95th and 99th percentile of elapsed
     time. Each task keeps a bounded quantile summary per statement (rank error about
-    runs / ``accuracy``), merged after the shuffle."""
+    runs / ``accuracy``, 0.1% by default), merged after the shuffle; a larger ``accuracy``
+    costs proportionally more memory per statement and task."""
     r = runs(spark, root, "query_id", "elapsed_us")
     q = F.percentile_approx("elapsed_us", [0.5, 0.95, 0.99], accuracy)
     return (r.groupBy("query_id").agg(F.count(F.lit(1)).alias("runs"), q.alias("q"))
