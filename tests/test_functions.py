@@ -149,3 +149,18 @@ def test_sorts_by_aggregate_with_ties(spark):
     df = spark.createDataFrame([(1, 5), (2, 9), (3, 5), (4, 1)], "k long, total long")
     assert [r.k for r in relational.sort_by_aggregate(df, "total", "k").collect()] == [2, 1, 3, 4]
     assert [r.k for r in relational.sort_bounded(df, F.col("total").desc(), F.col("k")).collect()] == [2, 1, 3, 4]
+
+
+def test_frequent_items_bounds_with_a_hot_item(spark):
+    from gristmill.operators.sketches import frequent_items
+    rows = [(1,)] * 3000 + [(i % 7 + 2,) for i in range(1400)] + [(i,) for i in range(100, 4700)]
+    df = spark.createDataFrame(rows, "item long").repartition(4)
+    counters = 50
+    est = {r.item: r.est_count for r in frequent_items(df, "item", counters).collect()}
+    exact = {}
+    for (item,) in rows:
+        exact[item] = exact.get(item, 0) + 1
+    bound = len(rows) / (counters + 1)
+    assert 1 in est and all(k in est for k in range(2, 9))
+    for item, count in est.items():
+        assert exact[item] - bound <= count <= exact[item]
