@@ -17,10 +17,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {"spark.driver.memory": "8g"}
-    if not os.environ.get("SPARK_CONF_DIR") and not os.path.exists("/tmp/checkpoints"):
-        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="gristmill-test-")
-    session = build_session("gristmill-tests", master="local[4]", shuffle_partitions=4, extra=extra)
+    # Without spark.checkpoint.dir the local session gets a private checkpoint folder.
+    session = build_session("gristmill-tests", master="local[4]", shuffle_partitions=4,
+                            extra={"spark.driver.memory": "8g"})
     yield session
     session.stop()
 
