@@ -63,3 +63,19 @@ def test_results_do_not_depend_on_settings(spark, sf001, job):
                 else:
                     spark.conf.set(k, v)
         assert got == expected, setting
+
+
+def _is_sorted(values, descending=False):
+    pairs = list(zip(values, values[1:]))
+    return all(a >= b for a, b in pairs) if descending else all(a <= b for a, b in pairs)
+
+
+def test_ordered_results_keep_their_order(spark, sf001):
+    for job in (orders.price_band_lines, orders.price_band_lines_wide):
+        assert _is_sorted([r.line_total for r in job(spark, sf001).collect()])
+    assert _is_sorted([r.total for r in sales.daily_sales_totals(spark, sf001).collect()], descending=True)
+    assert _is_sorted([r.total for r in sales.columnar_copy_daily_totals(spark, sf001).collect()], descending=True)
+    assert _is_sorted([r.sub_total_base for r in orders.converted_daily_totals(spark, sf001).collect()],
+                      descending=True)
+    top = [(r.total, -r.sale_id) for r in sales.top_sales_by_total(spark, sf001).collect()]
+    assert _is_sorted(top, descending=True)
