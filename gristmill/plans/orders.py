@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from gristmill.functions.scalar import trim_blanks
 from gristmill.functions.sqlfuncs import define_inclusive_day_count, define_to_base_currency
-from gristmill.operators.relational import (filter_between, inner_join_staged, primary_key_check,
+from gristmill.operators.relational import (filter_between, filter_null, inner_join_staged, primary_key_check,
                                             sort_ascending, sort_bounded, stage_table, top_k)
 from gristmill.operators.sales import (base_amount, converted_total_case as total_case,
                                        converted_total_with_function, with_rates)
@@ -59,7 +59,7 @@ def orders_without_rate(spark: SparkSession, root: str) -> DataFrame:
     """Orders naming a rate id that has no rate (null rate ids are not listed)."""
     headers = load(spark, root, "order_headers", "order_id", "rate_id", "sub_total")
     rates = load(spark, root, "currency_rates", "rate_id")
-    return headers.where(F.col("rate_id").isNotNull()).join(rates, on="rate_id", how="left_anti") \
+    return filter_null(headers, "rate_id", is_null=False).join(rates, on="rate_id", how="left_anti") \
         .select("order_id", "rate_id", "sub_total")
 
 

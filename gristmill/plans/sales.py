@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gristmill.functions.scalar import random_uniform
 from gristmill.functions.sqlfuncs import define_months_table
-from gristmill.operators.relational import cte_query, sort_bounded, top_k
+from gristmill.operators.relational import cte_query, filter_null, sort_bounded, top_k
 from gristmill.operators.sales import daily_totals
 from gristmill.plans.common import load
 from gristmill.sources.layout import columnar_copy
@@ -104,7 +104,7 @@ def late_sales_by_month(spark: SparkSession, root: str, max_days: int = 1) -> Da
     """Per month of sale date: sales, those loaded more than ``max_days`` calendar days after
     their sale date, and the longest delay in days. It shows how far back an incremental load
     has to revisit daily totals. Sales without a date are left out."""
-    book = load(spark, root, "sale_records", "sale_date", "loaded_at").where(F.col("sale_date").isNotNull())
+    book = filter_null(load(spark, root, "sale_records", "sale_date", "loaded_at"), "sale_date", is_null=False)
     delay = F.datediff(F.to_date("loaded_at"), F.col("sale_date"))
     return (book.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month_id"))
             .agg(F.count(F.lit(1)).alias("sales"),

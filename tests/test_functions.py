@@ -164,3 +164,9 @@ def test_frequent_items_bounds_with_a_hot_item(spark):
     assert 1 in est and all(k in est for k in range(2, 9))
     for item, count in est.items():
         assert exact[item] - bound <= count <= exact[item]
+
+
+def test_filter_null_both_ways(spark):
+    df = spark.createDataFrame([(1,), (None,), (3,)], "x long")
+    assert [r.x for r in relational.filter_null(df, "x").collect()] == [None]
+    assert sorted(r.x for r in relational.filter_null(df, "x", is_null=False).collect()) == [1, 3]
