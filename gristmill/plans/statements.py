@@ -62,3 +62,33 @@ STATEMENT_TEXT_SEARCH_SQL = """
 SELECT query_id, text FROM statement_texts
 WHERE instr(lower(text), 'where unit_price between') > 0 AND instr(lower(text), 'exec_stats') = 0
 """
+
+
+def normalized_text(text: F.Column) -> F.Column:
+    """``text`` with CRLF as LF, runs of spaces and tabs as one space, no blanks at line ends."""
+    unix = F.regexp_replace(text, r"\r\n", "\n")
+    single = F.regexp_replace(unix, r"[ \t]+", " ")
+    return F.trim(F.regexp_replace(single, r" \n", "\n"))
+
+
+def statement_text_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Statements grouped by their whitespace-normalised text.
+
+    Texts that differ only in line endings, doubled spaces or trailing blanks are one group,
+    so repeated submissions of the same statement can be counted together. Only whitespace is
+    normalised: case is kept, since lower-casing would also merge string literals. Count and
+    min combine on the map side, so a text shared by most statements is not one large task.
+    """
+    texts = load(spark, root, "statement_texts", "query_id", "text").where(F.col("text").isNotNull())
+    grouped = texts.groupBy(normalized_text(F.col("text")).alias("normalized_text"))
+    return grouped.agg(F.countDistinct("query_id").alias("statements"),
+                       F.min("query_id").alias("first_query_id"))
+
+
+STATEMENT_TEXT_GROUPS_SQL = r"""
+SELECT trim(regexp_replace(regexp_replace(regexp_replace(text, '\r\n', chr(10), 'g'),
+                                          '[ \t]+', ' ', 'g'), ' \n', chr(10), 'g')) AS normalized_text,
+       count(DISTINCT query_id) AS statements, min(query_id) AS first_query_id
+FROM statement_texts WHERE text IS NOT NULL
+GROUP BY 1
+"""

@@ -51,6 +51,7 @@ CASES = {
     "statement_lengths": (statements.statement_lengths, statements.STATEMENT_LENGTHS_SQL, False),
     "statement_object_names": (statements.statement_object_names, statements.STATEMENT_OBJECT_NAMES_SQL, False),
     "statement_text_search": (statements.statement_text_search, statements.STATEMENT_TEXT_SEARCH_SQL, False),
+    "statement_text_groups": (statements.statement_text_groups, statements.STATEMENT_TEXT_GROUPS_SQL, False),
 }
 
 
