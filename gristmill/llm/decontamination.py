@@ -63,31 +63,24 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
     """
     docs = docs.drop("n_words", "hits", "items")
     windows = stored(item_windows(items, size), "item-windows")
-    # An empty word ends every text. Its position is the number of words, and it keeps a row for
-    # each text through the join.
-    end = docs.sparkSession.range(1).select(F.lit("").alias("prefix"), F.lit(0).alias("at"), F.lit("").alias("window"), F.lit(0).alias("length"))
-    prefixes = stored(window_prefixes(docs, windows).unionByName(end), "window-prefixes")
-
-    key = F.xxhash64("text")
-    words = docs.select(key.alias("key"), _words(F.col("text")).alias("words"))
-    place = F.struct((F.col("pos") - F.col("at")).alias("start"), "length", "window")
-    texts = (words.select("key", F.size("words").alias("n"), F.posexplode(F.array_append("words", "")).alias("pos", "word"))
-             .join(sized(prefixes), F.col("word") == F.col("prefix"))
-             .where("pos >= at and pos - at + length <= n")
-             .groupBy("key").agg(F.max("n").alias("n_words"), F.collect_set(F.when(F.col("length") > 0, place)).alias("places")))
-    texts = stored(texts, "window-places")
-
-    places = texts.where(F.size("places") > 0).select(F.col("key").alias("place_key"), "places")
+    prefixes = sized(stored(window_prefixes(docs, windows), "window-prefixes"))
+
+    texts = docs.select("text").withColumn("key", F.xxhash64("text"))
+    words = texts.select("key", _words(F.col("text")).alias("words"))
+    places = (words.select("key", F.size("words").alias("n"), F.posexplode("words").alias("pos", "word"))
+              .join(prefixes, F.col("word") == F.col("prefix")).where("pos >= at and pos - at + length <= n")
+              .groupBy("key").agg(F.collect_set(F.struct((F.col("pos") - F.col("at")).alias("start"), "length", "window")).alias("places")))
+    places = sized(stored(places.withColumnRenamed("key", "place_key"), "window-places"))
     whole = F.filter("places", lambda p: F.array_join(F.slice("words", p["start"] + 1, p["length"]), " ") == p["window"])
-    found = (words.join(sized(places), F.col("key") == F.col("place_key")).select("key", F.explode(whole).alias("hit"))
-             .select("key", "hit.*").distinct().join(windows.select("item_id", "window"), "window")
-             .groupBy("key").agg(
+    found = (texts.join(places, F.col("key") == F.col("place_key")).withColumn("words", _words(F.col("text")))
+             .select("key", F.explode(whole).alias("hit")).select("key", "hit.*").distinct()
+             .join(windows.select("item_id", "window"), "window").groupBy(F.col("key").alias("found_key")).agg(
                  F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("hits"),
                  F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
-    results = texts.select("key", "n_words").join(found, "key", "left").select(
-        F.col("key").alias("_key"), "n_words", F.coalesce("hits", F.array().cast("array<struct<start:int,end:int>>")).alias("hits"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
-    return docs.join(sized(stored(results, "passages")), key == F.col("_key"), "left").drop("_key")
+    return (docs.withColumn("_key", F.xxhash64("text")).withColumn("n_words", F.size(_words(F.col("text"))))
+            .join(sized(stored(found, "passages")), F.col("_key") == F.col("found_key"), "left")
+            .select(*docs.columns, "n_words", F.coalesce("hits", F.array().cast("array<struct<start:int,end:int>>")).alias("hits"),
+                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 
 def words_hit(hits: Column) -> Column:

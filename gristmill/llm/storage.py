@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gristmill.session import work_path
 
-# A side of a join is broadcast only if it has at most this many rows (of a few dozen bytes each).
-BROADCAST_ROWS = 1_000_000
+# A side of a join is broadcast only if it has at most this many rows (a few dozen MB).
+BROADCAST_ROWS = 100_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
