@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gristmill.llm import decontamination, jaccard_join, language, pieces, pii
 from gristmill.llm.queries import piece_model
-from gristmill.llm.storage import sized, stored, table
+from gristmill.llm.storage import BROADCAST_IDS, sized, stored, table
 
 
 def clear_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,8 +30,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     groups = stored(jaccard_join.similar_documents(docs.select("doc_id", "text")), "near-duplicates")
     gone = groups.where("n_shingles > 0 and doc_id <> component_id").select(F.col("doc_id").alias("gone")).distinct()
     again = groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("again"))
-    kept = docs.join(sized(stored(gone, "dropped-ids")), F.col("doc_id") == F.col("gone"), "left_anti")
-    again, same = sized(stored(again, "repeated-ids")), F.col("doc_id").eqNullSafe(F.col("again"))
+    kept = docs.join(sized(stored(gone, "dropped-ids"), BROADCAST_IDS), F.col("doc_id") == F.col("gone"), "left_anti")
+    again, same = sized(stored(again, "repeated-ids"), BROADCAST_IDS), F.col("doc_id").eqNullSafe(F.col("again"))
     return kept.join(again, same, "left_anti").unionByName(kept.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 

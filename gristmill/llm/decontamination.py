@@ -65,16 +65,16 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
     windows = stored(item_windows(items, size), "item-windows")
     prefixes = sized(stored(window_prefixes(docs, windows), "window-prefixes"))
 
-    texts = docs.select("text").withColumn("key", F.xxhash64("text"))
-    words = texts.select("key", _words(F.col("text")).alias("words"))
-    places = (words.select("key", F.size("words").alias("n"), F.posexplode("words").alias("pos", "word"))
-              .join(prefixes, F.col("word") == F.col("prefix")).where("pos >= at and pos - at + length <= n")
-              .groupBy("key").agg(F.collect_set(F.struct((F.col("pos") - F.col("at")).alias("start"), "length", "window")).alias("places")))
-    places = sized(stored(places.withColumnRenamed("key", "place_key"), "window-places"))
-    whole = F.filter("places", lambda p: F.array_join(F.slice("words", p["start"] + 1, p["length"]), " ") == p["window"])
-    found = (texts.join(places, F.col("key") == F.col("place_key")).withColumn("words", _words(F.col("text")))
-             .select("key", F.explode(whole).alias("hit")).select("key", "hit.*").distinct()
-             .join(windows.select("item_id", "window"), "window").groupBy(F.col("key").alias("found_key")).agg(
+    words = docs.select(F.xxhash64("text").alias("found_key"), _words(F.col("text")).alias("words"))
+    # Only the words that a window could cover go along with a word; Spark cuts them out after the match.
+    first = F.greatest(F.col("pos") - size + 1, F.lit(0))
+    tokens = (words.select("found_key", "words", F.posexplode("words").alias("pos", "word"))
+              .select("found_key", "pos", "word", first.alias("first"), F.slice("words", first + 1, 2 * size - 1).alias("near")))
+    start = F.col("pos") - F.col("at")
+    there = F.slice("near", F.greatest(start - F.col("first"), F.lit(0)) + 1, F.col("length"))
+    found = (tokens.join(prefixes, F.col("word") == F.col("prefix")).where((start >= 0) & (F.array_join(there, " ") == F.col("window")))
+             .select("found_key", start.alias("start"), "length", "window").distinct()
+             .join(windows.select("item_id", "window"), "window").groupBy("found_key").agg(
                  F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end")))).alias("hits"),
                  F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
     return (docs.withColumn("_key", F.xxhash64("text")).withColumn("n_words", F.size(_words(F.col("text"))))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gristmill.llm.components import connected_components
 from gristmill.llm.shingles import shingle_set
-from gristmill.llm.storage import sized, stored
+from gristmill.llm.storage import BROADCAST_IDS, sized, stored
 
 SHINGLE = 5             # words in a shingle
 PERCENT = 80            # least intersection, in percent of the union
@@ -51,7 +51,7 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, percent: int = PE
                   .select("set_key", F.col("first_id"), "copies"), "screened-sets")
 
     # One row of each remaining set is read again for all its shingles.
-    ids = sized(left.select("first_id").distinct())
+    ids = sized(left.select("first_id").distinct(), BROADCAST_IDS)
     full = (docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
             .mapInArrow(_set_reader(shingle), "set_key long, shingles array<long>")
             .join(left.select("set_key", "copies"), "set_key").dropDuplicates(["set_key"]))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gristmill.llm import (decontamination, jaccard_join, language, pieces, pii, quality, secrets, sharding,
                            vectors, warc)
-from gristmill.llm.storage import sized, stored, table
+from gristmill.llm.storage import BROADCAST_IDS, sized, stored, table
 from gristmill.session import work_path
 
 SHARDS = 16
@@ -31,7 +31,7 @@ def quality_resampling(spark: SparkSession, root: str) -> DataFrame:
     """
     labels = table(spark, root, "labels").groupBy(F.col("doc_id").alias("labelled")).agg((F.max("quality") == 1).alias("good"))
     docs = table(spark, root, "documents").select("doc_id", "text")
-    joined = docs.join(sized(stored(labels, "labels")), F.col("doc_id") == F.col("labelled"), "left").drop("labelled")
+    joined = docs.join(sized(stored(labels, "labels"), BROADCAST_IDS), F.col("doc_id") == F.col("labelled"), "left").drop("labelled")
     return quality.resample(joined.withColumn("good", F.coalesce("good", F.lit(False))), "good").drop("good")
 
 

@@ -9,6 +9,7 @@ from gristmill.session import work_path
 
 # A side of a join is broadcast only if it has at most this many rows (a few dozen MB).
 BROADCAST_ROWS = 100_000
+BROADCAST_IDS = 1_000_000       # the same for rows of an id and little else
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
