@@ -55,11 +55,21 @@ def integer_divide(a: ColumnOrName, b: ColumnOrName) -> Column:
 def money_divide(amount: ColumnOrName, rate: ColumnOrName) -> Column:
     """``amount / rate`` cut (not rounded) to four decimals, as ``decimal(19,4)``.
 
-    The quotient is taken exactly in scaled integers: 2/3 gives 0.6666 and -2/3 gives -0.6666.
-    A zero rate raises under ANSI mode, as it must: it is a data error, not a missing value.
+    The quotient is exact: what ``rate`` leaves of the scaled amount is taken off first. 2/3 gives
+    0.6666 and -2/3 gives -0.6666. Under ANSI mode a zero rate and a quotient beyond the type
+    raise: they are data errors, not missing values.
     """
-    scaled = integer_divide(_col(amount) * F.lit(10000), _col(rate))
-    return (scaled.cast(T.DecimalType(19, 0)) * F.lit(Decimal("0.0001"))).cast(T.DecimalType(19, 4))
+    scaled = _col(amount).cast(T.DecimalType(19, 4)) * F.lit(10000)
+    # A zero rate leaves nothing here and raises in the division.
+    whole = (scaled - F.coalesce(F.try_mod(scaled, _col(rate)), F.lit(0))) / _col(rate)
+    return (whole.cast(T.DecimalType(28, 0)) * F.lit(Decimal("0.0001"))).cast(T.DecimalType(19, 4))
+
+
+def wall_micros(value: ColumnOrName) -> Column:
+    """Microseconds from 1970 to a timestamp without zone, the same in every session time zone."""
+    value = _col(value)
+    seconds = F.hour(value) * 3600 + F.minute(value) * 60 + F.date_part(F.lit("SECOND"), value)
+    return F.unix_date(F.to_date(value)).cast("bigint") * 86_400_000_000 + (seconds * 1_000_000).cast("bigint")
 
 
 def to_base_currency(amount: ColumnOrName, rate: ColumnOrName) -> Column:

@@ -42,7 +42,8 @@ def define_to_base_currency(spark: SparkSession, name: str = "to_base_currency")
     return define_function(
         spark, name, "amount DECIMAL(19,4), rate DECIMAL(19,4)", "DECIMAL(19,4)",
         "CASE WHEN rate IS NULL THEN amount "
-        "ELSE CAST(CAST((amount * 10000) div rate AS DECIMAL(19,0)) * 0.0001 AS DECIMAL(19,4)) END")
+        "ELSE CAST(CAST((amount * 10000 - coalesce(try_mod(amount * 10000, rate), 0)) / rate AS DECIMAL(28,0)) * 0.0001 "
+        "AS DECIMAL(19,4)) END")
 
 
 def define_months_table(spark: SparkSession, name: str = "months_table") -> str:

@@ -37,18 +37,22 @@ def run_statistics(runs: DataFrame, key: str = "query_id") -> DataFrame:
 
 
 def query_stats_report(runs: DataFrame, texts: DataFrame, objects: DataFrame,
-                       include: str, exclude: str | None = None) -> DataFrame:
+                       include: str, exclude: str | None = None, owner: int | None = None) -> DataFrame:
     """Run statistics of the statements whose text matches ``include`` and not ``exclude``.
 
-    ``runs`` has one row per run (exec_id, query_id, ts, granted_kb, used_kb, ideal_kb,
+    With ``owner``, only statements of the object with this id are reported. ``runs`` may hold
+    re-sent copies of a run (exec_id, query_id, ts, granted_kb, used_kb, ideal_kb,
     elapsed_us, logical_reads); ``texts`` has query_id, object_id, text, start_offset,
     end_offset, created_at; ``objects`` has object_id and name. Averages are sums divided by
     the count of non-null values with truncation; times are in milliseconds.
     """
     matching = filter_like(texts, "text", include, exclude)
-    # Only statements with a matching text are aggregated: a semi join with the (small) set
-    # of matching ids drops the other runs before any shuffle of the run log.
-    stats = run_statistics(runs.join(matching.select("query_id"), on="query_id", how="left_semi"))
+    if owner is not None:
+        matching = matching.where(F.col("object_id") == owner)
+    # A semi join with the matching ids drops the other runs first, so copies are looked for, and
+    # statistics taken, among the remaining runs only.
+    kept = runs.join(matching.select("query_id"), on="query_id", how="left_semi")
+    stats = run_statistics(kept.dropDuplicates(["exec_id"]))
     named = lookup_name(matching, objects, "object_id", "name", "obj_name")
     j = stats.join(named, on="query_id", how="inner")
 

@@ -220,7 +220,7 @@ FROM lines GROUP BY product_id
 def price_band(spark: SparkSession, root: str, lo, hi) -> DataFrame:
     """Order lines with ``lo <= unit_price <= hi`` (repeats kept), sorted by line total."""
     details = load(spark, root, "order_details")
-    return sort_ascending(filter_between(details, "unit_price", lo, hi), "line_total")
+    return sort_ascending(filter_between(details, "unit_price", lo, hi), "line_total", "detail_id")
 
 
 def price_band_lines(spark: SparkSession, root: str) -> DataFrame:

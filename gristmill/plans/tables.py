@@ -44,7 +44,7 @@ def clustered_copy_price_band(spark: SparkSession, root: str, lo=100, hi=110) ->
     band from that copy; the filter on the sorted column skips every file and row group whose
     price range misses the band."""
     path = work_path(spark, "order_details_by_unit_price", fresh=True)
-    clustered_copy(load(spark, root, "order_details"), "unit_price", path)
+    clustered_copy(load(spark, root, "order_details"), "unit_price", path, ties=["detail_id"])
     return filter_between(spark.read.schema(schemas.ORDER_DETAILS).parquet(path), "unit_price", lo, hi)
 
 

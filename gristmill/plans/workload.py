@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristmill.functions.scalar import integer_divide
+from gristmill.functions.scalar import integer_divide, wall_micros
 from gristmill.functions.statparse import parse_stat_lines
 from gristmill.operators.relational import outer_apply, primary_key_check, top_k
 from gristmill.operators.sequence import grant_status_labels as label_runs, last_by
@@ -43,14 +43,15 @@ def grant_status_labels(spark: SparkSession, root: str, max_flips: int = 4) -> D
 
 
 def query_stats_report(spark: SparkSession, root: str, include: str = "where unit_price between",
-                       exclude: str = "exec_stats") -> DataFrame:
-    """Run statistics of statements whose text contains ``include`` and not ``exclude``."""
-    r = runs(spark, root, "query_id", "ts", "granted_kb", "used_kb", "ideal_kb", "elapsed_us",
-             "logical_reads")
+                       exclude: str = "exec_stats", owner: int | None = None) -> DataFrame:
+    """Run statistics of statements whose text contains ``include`` and not ``exclude``, of all
+    owning objects or only of the one with the id ``owner``."""
+    r = load(spark, root, "exec_runs", "exec_id", "query_id", "ts", "granted_kb", "used_kb", "ideal_kb",
+             "elapsed_us", "logical_reads")
     texts = load(spark, root, "statement_texts", "query_id", "object_id", "text", "start_offset",
                  "end_offset", "created_at")
     objects = load(spark, root, "db_objects", "object_id", "name")
-    return report(r, texts, objects, include, exclude)
+    return report(r, texts, objects, include, exclude, owner)
 
 
 QUERY_STATS_REPORT_SQL = f"""
@@ -200,7 +201,7 @@ FROM runs GROUP BY 1, 2
 def late_runs(df: DataFrame, max_delay_s: int = 3600) -> DataFrame:
     """Runs collected more than ``max_delay_s`` seconds after they started, with the delay in
     whole seconds (truncated). Map-only: usable on a batch or a stream."""
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("collected_at"))
+    delay_us = wall_micros("collected_at") - wall_micros("ts")
     return (df.where(delay_us > F.lit(max_delay_s * 1_000_000))
             .select("exec_id", "query_id", "ts", "collected_at",
                     integer_divide(delay_us, F.lit(1_000_000)).alias("delay_s")))
@@ -395,24 +396,22 @@ def approx_elapsed_quantiles(spark: SparkSession, root: str, accuracy: int = 100
 def approx_distinct_statements_per_day(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Per day: exact distinct runs and an estimate of distinct statements (HyperLogLog++).
 
-    Copies of a run do not change either count, so the raw log is read without a
-    de-duplicating shuffle.
+    Copies of a run are dropped first. Counting distinct runs beside the estimate instead would
+    send a sketch through the shuffle for every run.
     """
-    r = load(spark, root, "exec_runs", "exec_id", "query_id", "ts")
+    r = runs(spark, root, "query_id", "ts")
     return r.groupBy(F.to_date("ts").alias("run_day")).agg(
-        F.countDistinct("exec_id").alias("runs"),
+        F.count("exec_id").alias("runs"),
         F.approx_count_distinct("query_id", rsd).alias("statements"))
 
 
 def approx_top_statements_by_runs(spark: SparkSession, root: str, k: int = 20,
-                                  counters: int = 1000) -> DataFrame:
-    """The ``k`` most frequent statements by estimated run count, from mergeable frequent-item
-    summaries (no exact per-statement count is formed). Estimates fall short of the true
-    count by at most runs / (``counters`` + 1)."""
-    from gristmill.operators.sketches import frequent_items
+                                  counters: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent statements by estimated run count, largest first. Each task keeps a
+    sketch of at most ``counters`` statements; more of them make the estimates closer."""
     r = runs(spark, root, "query_id")
-    est = frequent_items(r, "query_id", counters).select(
-        F.col("item").alias("query_id"), F.col("est_count").alias("est_runs"))
+    top = r.agg(F.expr(f"approx_top_k(query_id, {int(k)}, {int(counters)})").alias("top"))
+    est = top.select(F.inline("top")).select(F.col("item").alias("query_id"), F.col("count").alias("est_runs"))
     return top_k(est, k, "est_runs", ["query_id"])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,14 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, location:
                  replace: bool = False, partition_by: Sequence[str] = ()) -> str:
     """Create a typed Parquet table ``name`` stored at ``location`` (a shared folder).
 
-    A dotted name creates its namespace first. With ``replace`` an existing definition is
-    dropped; the data files are then replaced by the next overwriting insert, never deleted
-    here.
+    A dotted name creates its namespace first. With ``replace`` an existing definition is dropped
+    and the new, empty table gets a folder of its own beside ``location``; old files stay.
     """
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+        location = f"{location}-{uuid.uuid4().hex[:12]}"
     partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{partitioned} "
               f"LOCATION '{location}'")

@@ -46,16 +46,19 @@ def columnar_copy(df: DataFrame, columns: Sequence[str], query: Callable[[DataFr
     return result
 
 
-def clustered_copy(df: DataFrame, by: str, path: str, partitions: int | None = None) -> str:
+def clustered_copy(df: DataFrame, by: str, path: str, partitions: int | None = None,
+                   ties: Sequence[str] = ()) -> str:
     """Write ``df`` range-partitioned and sorted on ``by``, replacing an earlier copy at ``path``.
 
     Each output file covers a narrow, non-overlapping range of ``by`` and is sorted inside, so
     Parquet min/max statistics let a range filter on ``by`` skip whole files and row groups.
-    Without ``partitions`` the range count follows ``spark.sql.shuffle.partitions``, and
+    Rows with equal values are spread by the columns ``ties``, so a frequent value does not fill one
+    file. Without ``partitions`` the range count follows ``spark.sql.shuffle.partitions``, and
     adaptive execution merges ranges that turn out small.
     """
-    ranged = df.repartitionByRange(partitions, by) if partitions else df.repartitionByRange(by)
-    ranged.sortWithinPartitions(by).write.mode("overwrite").parquet(path)
+    order = [by, *ties]
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged.sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
     return path
 
 

@@ -59,11 +59,22 @@ def _record_batch(spark: SparkSession, target: str, mark, last_key: int | None,
 
 
 def _last_committed(spark: SparkSession, target: str):
+    """The last recorded mark and key, and how many batches are recorded."""
     manifest = committed_batches(spark, target)
     if manifest is None:
-        return None, 0
-    row = manifest.agg(F.max("mark").alias("mark"), F.max("last_key").alias("last_key")).first()
-    return row["mark"], (row["last_key"] or 0)
+        return None, 0, 0
+    row = manifest.agg(F.max("mark").alias("mark"), F.max("last_key").alias("last_key"), F.count("mark").alias("n")).first()
+    return row["mark"], (row["last_key"] or 0), row["n"]
+
+
+def _not_loaded(source: DataFrame, target: str, mark_of: Column, mark: Column, batches: int,
+                key: Sequence[str]) -> DataFrame:
+    """Rows from ``mark`` on that the recorded batches don't hold.
+
+    More rows can arrive for the last mark itself, so its stored rows are compared by ``key``.
+    """
+    stored = source.sparkSession.read.parquet(target).where((F.col("batch") < batches) & (mark_of >= mark))
+    return source.where(mark_of >= mark).join(stored.select(*key), on=list(key), how="left_anti").select(source.columns)
 
 
 def append_keyed_batches(source: DataFrame, target: str, batch_of: Column, order_by: Sequence[str],
@@ -73,47 +84,45 @@ def append_keyed_batches(source: DataFrame, target: str, batch_of: Column, order
 
     Rows are keyed within and across batches by ``order_by`` (which must be unique), so the
     final table gives each row its 1-based rank over the whole input. Up to ``max_batches``
-    pending batches are written per call, in one job, into a partition named after the mark
-    they follow; returns how many batches were written.
+    pending batches are written per call, in one job, into a partition numbered after the
+    recorded ones. A batch that was loaded while it was still growing is completed by the next call; returns how many batches were written.
     """
     spark = source.sparkSession
-    mark, last_key = _last_committed(spark, target)
-    tagged = source.withColumn("_batch", batch_of)
-    pending = tagged if mark is None else tagged.where(F.col("_batch") > F.lit(mark))
+    mark, last_key, number = _last_committed(spark, target)
+    pending = source if mark is None else _not_loaded(source, target, batch_of, F.lit(mark), number, order_by)
+    pending = pending.withColumn("_batch", batch_of)
     days = pending.select("_batch").distinct()
     if max_batches is not None:
         days = days.orderBy("_batch").limit(max_batches)
     bounds = days.agg(F.max("_batch").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if not bounds["n"]:
         return 0
-    after = "initial" if mark is None else str(mark)
     chosen = pending.where(F.col("_batch") <= F.lit(bounds["hi"])).drop("_batch")
-    keyed = identity_keys(chosen, order_by, start=last_key + 1, key=key) \
-        .withColumn("after_batch", F.lit(after))
-    write_partitions(keyed, target, ["after_batch"])
-    new_last = spark.read.parquet(target).where(F.col("after_batch") == F.lit(after)) \
-        .agg(F.max(key)).first()[0]
+    keyed = identity_keys(chosen, order_by, start=last_key + 1, key=key).withColumn("batch", F.lit(number))
+    write_partitions(keyed, target, ["batch"])
+    new_last = spark.read.parquet(target).where(F.col("batch") == number).agg(F.max(key)).first()[0]
     _record_batch(spark, target, bounds["hi"], new_last, "date")
     return int(bounds["n"])
 
 
-def load_new_rows(source: DataFrame, target: str, mark_col: str, schema: T.StructType) -> int:
-    """Append the rows whose ``mark_col`` is after the last recorded mark, cast to ``schema``.
+def load_new_rows(source: DataFrame, target: str, mark_col: str, schema: T.StructType, key: str | None = None) -> int:
+    """Append the rows that arrived since the last load, cast to ``schema``.
 
-    The rows of one run land in a partition named after the mark they start from, written
-    with dynamic overwrite, and the new mark is recorded only after that write commits. A run
-    repeated after a stop therefore rewrites the same partition (with every row it should
-    hold) instead of adding a second copy. Returns the number of rows loaded.
+    These are the rows whose ``mark_col`` is after the last recorded mark, and those at the mark
+    whose ``key`` (by default the first column) is not stored yet. The rows of one run land in a
+    partition numbered after the recorded runs, written with dynamic overwrite, and the new mark
+    is recorded only after that write commits. A run repeated after a stop therefore rewrites the
+    same partition (with every row it should hold) instead of adding a second copy. Returns the
+    number of rows loaded.
     """
     spark = source.sparkSession
-    mark, _ = _last_committed(spark, target)
-    new = source if mark is None else source.where(F.col(mark_col) > ntz_literal(mark))
+    mark, _, number = _last_committed(spark, target)
+    new = source if mark is None else _not_loaded(
+        source, target, F.col(mark_col), ntz_literal(mark), number, [key or schema.names[0]])
     typed = new.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    from_mark = "initial" if mark is None else mark.isoformat()
     stats = typed.agg(F.max(mark_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if not stats["n"]:
         return 0
-    batch = typed.where(F.col(mark_col) <= ntz_literal(stats["hi"])).withColumn("from_mark", F.lit(from_mark))
-    write_partitions(batch, target, ["from_mark"])
+    write_partitions(typed.where(F.col(mark_col) <= ntz_literal(stats["hi"])).withColumn("batch", F.lit(number)), target, ["batch"])
     _record_batch(spark, target, stats["hi"], None, "timestamp_ntz")
     return int(stats["n"])

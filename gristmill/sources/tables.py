@@ -28,12 +28,11 @@ def table_scan(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a known table from ``root`` with its declared schema (see :mod:`gristmill.schemas`)."""
+    """Read a table from ``root``; a known one (see :mod:`gristmill.schemas`) must have its declared
+    columns and types."""
     declared = schemas.TABLES.get(name)
-    reader = spark.read
-    if declared is not None:
-        reader = reader.schema(declared)
-    return reader.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    return df if declared is None else check_schema(df, declared)
 
 
 def check_schema(df: DataFrame, declared: T.StructType) -> DataFrame:

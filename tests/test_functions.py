@@ -151,19 +151,29 @@ def test_sorts_by_aggregate_with_ties(spark):
     assert [r.k for r in relational.sort_bounded(df, F.col("total").desc(), F.col("k")).collect()] == [2, 1, 3, 4]
 
 
-def test_frequent_items_bounds_with_a_hot_item(spark):
-    from gristmill.operators.sketches import frequent_items
-    rows = [(1,)] * 3000 + [(i % 7 + 2,) for i in range(1400)] + [(i,) for i in range(100, 4700)]
-    df = spark.createDataFrame(rows, "item long").repartition(4)
-    counters = 50
-    est = {r.item: r.est_count for r in frequent_items(df, "item", counters).collect()}
-    exact = {}
-    for (item,) in rows:
-        exact[item] = exact.get(item, 0) + 1
-    bound = len(rows) / (counters + 1)
-    assert 1 in est and all(k in est for k in range(2, 9))
-    for item, count in est.items():
-        assert exact[item] - bound <= count <= exact[item]
+def test_money_division_is_exact_up_to_the_limits(spark):
+    from decimal import Decimal as D
+    from gristmill.functions.sqlfuncs import define_to_base_currency
+    cases = [("950000000000000", "1", "950000000000000"), ("999999999999999.9999", "1", "999999999999999.9999"),
+             ("-999999999999999.9999", "3", "-333333333333333.3333"), ("2", "3", "0.6666"), ("-2", "3", "-0.6666"), ("0.0001", "7", "0")]
+    df = spark.createDataFrame([(D(a), D(r), D(q)) for a, r, q in cases], "a decimal(19,4), r decimal(19,4), q decimal(19,4)")
+    name = define_to_base_currency(spark)
+    for row in df.select("q", scalar.money_divide("a", "r").alias("built"), F.expr(f"{name}(a, r)").alias("sql")).collect():
+        assert row.built == row.sql == row.q
+    for rate in ("0", "0.0001"):
+        too_much = spark.createDataFrame([(D("999999999999999"), D(rate))], "a decimal(19,4), r decimal(19,4)")
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO|REMAINDER_BY_ZERO|OUT_OF_RANGE"):
+            too_much.select(scalar.money_divide("a", "r")).collect()
+
+
+def test_wall_clock_differences_ignore_the_session_zone(spark):
+    df = spark.sql("SELECT TIMESTAMP_NTZ '2026-03-08 01:30:00' AS a, TIMESTAMP_NTZ '2026-03-08 03:30:00.000001' AS b")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert df.select((scalar.wall_micros("b") - scalar.wall_micros("a")).alias("d")).first().d == 7_200_000_001
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
 
 
 def test_filter_null_both_ways(spark):

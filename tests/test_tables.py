@@ -185,3 +185,38 @@ def test_sample_is_repeatable_whatever_the_partitioning(spark, sf001):
     b = {r.sale_id for r in sales.sample_sale_records(spark, sf001, seed=5).repartition(7).collect()}
     c = {r.sale_id for r in sales.sample_sale_records(spark, sf001, seed=6).collect()}
     assert a == b and a != c
+
+
+def _sales(spark, rows):
+    return spark.createDataFrame(rows, "sale_id long, loaded string").select(
+        "sale_id", F.lit(None).cast("date").alias("sale_date"), F.lit(1).cast("decimal(12,2)").alias("total"),
+        F.lit(0).cast("decimal(12,2)").alias("freight"), F.col("loaded").cast("timestamp_ntz").alias("loaded_at"))
+
+
+def test_loads_complete_an_open_day_and_a_tied_mark(spark, scratch):
+    noon = [(1, "2026-01-01 08:00:00"), (2, "2026-01-02 09:00:00"), (3, "2026-01-02 12:00:00")]
+    later = noon + [(4, "2026-01-02 12:00:00"), (5, "2026-01-02 18:00:00"), (6, "2026-01-03 07:00:00")]
+    keyed, book = f"{scratch}/keyed", f"{scratch}/book"
+    for rows in (noon, later, later):
+        loads.append_keyed_batches(_sales(spark, rows), keyed, F.to_date("loaded_at"), ["loaded_at", "sale_id"])
+        loads.load_new_rows(_sales(spark, rows), book, "loaded_at", schemas.SALE_RECORDS)
+    assert sorted((r.key, r.sale_id) for r in spark.read.parquet(keyed).collect()) == [(i, i) for i in range(1, 7)]
+    assert sorted(r.sale_id for r in spark.read.parquet(book).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_replaced_table_is_empty(spark, scratch):
+    from gristmill.sources.catalog import create_table, insert_select
+    rows = spark.range(3).toDF("x")
+    for _ in range(2):
+        create_table(spark, "replaced_numbers", rows.schema, f"{scratch}/numbers", replace=True)
+        assert spark.table("replaced_numbers").count() == 0
+        insert_select(rows, "replaced_numbers")
+    assert spark.table("replaced_numbers").count() == 3
+    spark.sql("DROP TABLE replaced_numbers")
+
+
+def test_renamed_column_is_an_error(spark, scratch, sf0001):
+    from gristmill.sources.tables import read_table
+    read_table(spark, sf0001, "sale_records").withColumnRenamed("freight", "carriage").write.parquet(f"{scratch}/sale_records.parquet")
+    with pytest.raises(ValueError, match="missing column freight"):
+        read_table(spark, scratch, "sale_records")
