@@ -29,11 +29,16 @@ def fit_dictionaries(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int
     hashes: a repeatable sample whose size does not depend on the table's. Rows with a null text
     or language and texts without a letter are left out. An empty table gives no dictionary.
     """
-    order = Window.partitionBy("lang").orderBy("pick", "piece")
+    def first(rows: DataFrame, *groups) -> DataFrame:
+        order = Window.partitionBy("lang", *groups).orderBy("pick", "piece")
+        return rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts)
+
     rows = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
             .select("lang", F.lower(F.substring("text", 1, chars)).alias("piece"))
             .withColumn("pick", F.xxhash64("piece"))
-            .distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts)
+            .distinct())
+    # The first of each of 256 groups come first, so that no task ranks a whole language.
+    rows = (first(first(rows, F.pmod("pick", F.lit(256))))
             .groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("piece")), "\n").alias("text")))
     return {row.lang: row.text.encode() for row in rows.collect()}
 

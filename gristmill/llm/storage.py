@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.session import work_path
+from gristmill.sources.layout import remove_own_path
 
 # A side of a join is broadcast only if it has at most this many rows (a few dozen MB).
 BROADCAST_ROWS = 100_000
@@ -24,11 +25,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def discard(df: DataFrame) -> None:
     """Delete the files of a table made by :func:`stored` that nothing will read again."""
-    spark = df.sparkSession
-    folders = {file.rsplit("/", 1)[0] for file in df.inputFiles()}
-    for folder in folders:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    for folder in {file.rsplit("/", 1)[0] for file in df.inputFiles()}:
+        remove_own_path(df.sparkSession, folder)
 
 
 def sized(side: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
