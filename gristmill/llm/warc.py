@@ -62,11 +62,18 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES)
         "refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ready, size = [], 0
         for number, batch in enumerate(batches):
             for at in range(batch.num_rows):
                 row = {name: batch.column(name)[at].as_py() for name in batch.schema.names}
                 for record in _page_records(row, f"{number}-{at}", chunk_bytes):
-                    yield pa.RecordBatch.from_pydict({"value": [record]})
+                    ready.append(record)
+                    size += len(record)
+                    if size >= chunk_bytes:
+                        yield pa.RecordBatch.from_pydict({"value": ready})
+                        ready, size = [], 0
+        if ready:
+            yield pa.RecordBatch.from_pydict({"value": ready})
 
     # The writer puts the separator after every row, which makes each file a sequence of records.
     (rows.select("page_id", "url", "html", "digest", "refers_to").mapInArrow(write, "value string")
