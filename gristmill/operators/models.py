@@ -12,15 +12,22 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gristmill.session import checkpoint_root
+
 QUANTILES = [round(i / 100, 2) for i in range(1, 100)]
 
 
 def history_quantiles(train: DataFrame, key: str, value: str, accuracy: int = 1000) -> DataFrame:
     """Per ``key``: 99 approximate percentiles (1st..99th) of ``value`` over the training rows,
-    and their median."""
+    and their median.
+
+    The result is checkpointed. A join then shuffles it like any stored table, and adaptive
+    execution can split the rows of a hot key, which it can't next to a running aggregate.
+    """
+    checkpoint_root(train.sparkSession)
     return train.groupBy(key).agg(
         F.percentile_approx(value, QUANTILES, accuracy).alias("_q"),
-        F.percentile_approx(value, 0.5, accuracy).alias("_median"))
+        F.percentile_approx(value, 0.5, accuracy).alias("_median")).checkpoint()
 
 
 def share_above(quantiles: Column, threshold: Column) -> Column:

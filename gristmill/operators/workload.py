@@ -137,6 +137,17 @@ def cumulative_stats(runs: DataFrame) -> DataFrame:
         F.col("_last.exec_id").alias("last_exec_id"))
 
 
+def combined_stats(parts: DataFrame) -> DataFrame:
+    """One row per statement from the :func:`cumulative_stats` of any number of disjoint sets of runs."""
+    sums = ["exec_count", "total_grant_kb", "total_used_kb", "total_elapsed_us"]
+    last = ["last_grant_kb", "last_elapsed_us", "last_ts", "last_exec_id"]
+    return parts.groupBy("query_id").agg(
+        *[F.sum(c).alias(c) for c in sums],
+        *[F.min(c).alias(c) for c in ["min_grant_kb", "min_used_kb"]],
+        *[F.max(c).alias(c) for c in ["max_grant_kb", "max_used_kb"]],
+        F.max_by(F.struct(*last), F.struct("last_ts", "last_exec_id")).alias("_last")).select("*", "_last.*").drop("_last")
+
+
 def merge_stats(current: DataFrame, new: DataFrame) -> DataFrame:
     """Fold statistics of new runs into the current table: matched statements are updated,
     new ones inserted. Runs in ``new`` must not already be counted in ``current``."""

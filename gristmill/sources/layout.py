@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,22 +67,25 @@ def clustered_copy(df: DataFrame, by: str, path: str, partitions: int | None = N
 WORK_DATABASE = "gristmill_work"
 
 
-def bucketed_copy(df: DataFrame, keys: Sequence[str], buckets: int | None = None,
-                  name: str = "bucketed") -> DataFrame:
-    """Write ``df`` once as a table bucketed on ``keys`` under the shared folder and read it back.
+def bucketed_copy(df: DataFrame, keys: Sequence[str], query: Callable[[DataFrame], DataFrame],
+                  buckets: int | None = None) -> DataFrame:
+    """Answer ``query`` from a copy of ``df`` bucketed on ``keys``, then drop the copy.
 
-    The copy is hash-partitioned on ``keys`` in the same way as a shuffle, so every later
-    aggregate, window or join keyed on ``keys`` reads its buckets in place: several branches
+    The copy is hash-partitioned on ``keys`` in the same way as a shuffle, so every aggregate,
+    window or join of ``query`` keyed on ``keys`` reads its buckets in place: several branches
     of one plan share a single shuffle of the data instead of each shuffling it again. Rows are
-    repartitioned on ``keys`` first, so each task writes exactly one bucket file.
+    repartitioned on ``keys`` first, so each task writes exactly one bucket file. The result is
+    checkpointed to the shared folder before the copy is removed.
     """
-    import uuid
-
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} LOCATION '{work_path(spark, WORK_DATABASE)}'")
-    table = f"{WORK_DATABASE}.{name}_{uuid.uuid4().hex[:12]}"
+    table = f"{WORK_DATABASE}.bucketed_{uuid.uuid4().hex[:12]}"
     path = work_path(spark, table.replace(".", "/"))
     (df.repartition(n, *keys).write.bucketBy(n, *keys).option("path", path)
        .mode("errorifexists").saveAsTable(table))
-    return spark.table(table)
+    try:
+        return query(spark.table(table)).checkpoint(eager=True)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        remove_own_path(spark, path)

@@ -6,7 +6,9 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
+from gristmill.operators.models import needed_memory, spill_probability
 from gristmill.plans import models, orders, workload
 from tests.oracle import duck_rows
 
@@ -115,3 +117,24 @@ def test_sample_size_and_year_totals_are_plausible(spark, sf001):
     for true_sum, est_sum, sq in years.values():
         sd_est = math.sqrt((1 - fraction) / fraction * sq)
         assert abs(est_sum - true_sum) <= 3.3 * sd_est
+
+
+def test_rows_of_a_hot_statement_are_split_when_scored(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.shuffle.partitions": "16",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = spark.range(0, 100_000, 1, 8).select(
+            F.col("id").alias("exec_id"), F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id")).alias("query_id"),
+            F.lit(100).alias("granted_kb"), (F.col("id") % 200).alias("ideal_kb"))
+        for scored in [spill_probability(rows.select("query_id", "ideal_kb"), rows.drop("ideal_kb")),
+                       needed_memory(rows.select("query_id", "ideal_kb"), rows.drop("ideal_kb"))]:
+            assert len(scored.collect()) == 100_000
+            assert "skew=true" in scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import functions as F
 
-from gristmill.operators.sequence import grant_status_labels
+from gristmill.operators.sequence import bucket_column, grant_status_labels
+from gristmill.sources.layout import WORK_DATABASE
 from gristmill.plans import workload
 from gristmill.plans.common import load
 from tests.brute import grant_status
@@ -56,6 +58,22 @@ def test_rules_on_hand_built_runs(spark):
     assert got[40] == "No: FirstExecution" and got[41] == "Yes: Adjusting"
 
 
+def test_burst_of_a_hot_statement_is_cut_and_its_copy_dropped(spark):
+    # 20,000 runs of statement 1, all but one within a few seconds; statement 2 has 50 runs.
+    start = F.lit("2026-01-01").cast("timestamp_ntz")
+    n = F.col("id")
+    at = F.when(n == 0, start - F.expr("INTERVAL 300 DAYS")).otherwise(start + F.make_dt_interval(secs=(n % 5000) / 1000))
+    runs = spark.range(20_050).select(
+        n.alias("exec_id"), F.when(n < 20_000, 1).otherwise(2).cast("long").alias("query_id"), at.alias("ts"),
+        (100 + n % 3).alias("granted_kb"), F.lit(50).cast("long").alias("used_kb"), F.lit(False).alias("spilled"))
+    buckets = bucket_column(runs, "query_id", "ts", "auto", 1000).groupBy("query_id", "_bucket").count().collect()
+    assert sum(r["count"] for r in buckets) == 20_050
+    assert max(r["count"] for r in buckets) <= 1200 and sum(r.query_id == 2 for r in buckets) == 1
+    cut = _labels(grant_status_labels(runs, rows_per_bucket=1000))
+    assert cut == _labels(grant_status_labels(runs))
+    assert spark.sql(f"SHOW TABLES IN {WORK_DATABASE}").count() == 0
+
+
 def test_bucket_size_does_not_change_labels(spark, sf001):
     raw = load(spark, sf001, "exec_runs", "exec_id", "query_id", "ts", "granted_kb", "used_kb", "spilled")
     by_day = _labels(grant_status_labels(raw, bucket_unit="DAY"))
