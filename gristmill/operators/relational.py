@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gristmill.session import checkpoint_root
+
 
 def _lit(value) -> Column:
     if isinstance(value, Column):
@@ -73,6 +75,19 @@ def stage_table(df: DataFrame, schema: T.StructType, persist: bool = False) -> D
     return staged
 
 
+def with_staged(df: DataFrame, schema: T.StructType, query: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Answer ``query``, which reads the stage of ``df`` several times, then release the stage.
+
+    The result is checkpointed first, so it no longer needs the stage.
+    """
+    checkpoint_root(df.sparkSession)
+    staged = stage_table(df, schema, persist=True)
+    try:
+        return query(staged).checkpoint(eager=True)
+    finally:
+        staged.unpersist()
+
+
 def inner_join_staged(headers: DataFrame, staged: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner equi-join that yields one row per staged row with a match (not a semi-join:
     a key staged three times returns its header three times). Null keys never match."""

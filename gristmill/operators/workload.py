@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristmill.functions.scalar import integer_divide, null_default, statement_command
@@ -17,8 +17,8 @@ from gristmill.operators.relational import filter_like, lookup_name
 from gristmill.operators.sequence import last_by
 
 
-def run_statistics(runs: DataFrame, key: str = "query_id") -> DataFrame:
-    """Per statement: run count, totals, minima and maxima of grant, used memory, elapsed time
+def run_statistics(runs: DataFrame, key: str = "query_id", *more: Column) -> DataFrame:
+    """Per ``key``, with any aggregates in ``more``: run count, totals, minima and maxima of grant, used memory, elapsed time
     and logical reads (over non-null values), and the values of the latest run by (ts, exec_id).
     """
     last = last_by(F.struct("granted_kb", "used_kb", "ideal_kb", "elapsed_us", "logical_reads"),
@@ -33,7 +33,7 @@ def run_statistics(runs: DataFrame, key: str = "query_id") -> DataFrame:
         F.min("elapsed_us").alias("min_elapsed_us"), F.max("elapsed_us").alias("max_elapsed_us"),
         F.sum("logical_reads").alias("total_reads"), F.count("logical_reads").alias("n_reads"),
         F.min("logical_reads").alias("min_reads"), F.max("logical_reads").alias("max_reads"),
-        last.alias("last"))
+        last.alias("last"), *more)
 
 
 def query_stats_report(runs: DataFrame, texts: DataFrame, objects: DataFrame,
@@ -104,6 +104,27 @@ def compare_runs(runs: DataFrame, keys: Sequence[str], config: str, baseline, ot
                                         F.col("other_avg") / F.col("baseline_avg"))))
 
 
+def compare_totals(rows: DataFrame, keys: Sequence[str], config: str, baseline, other,
+                   metrics: Sequence[str]) -> DataFrame:
+    """Per (keys, metric): rows, total and mean under a baseline and another configuration.
+
+    Null values count nowhere, and a metric without a value under both configurations gives no
+    row. One aggregation covers all metrics, so the rows are shuffled once.
+    """
+    aggs = []
+    for side, level in [("baseline", baseline), ("other", other)]:
+        for m in metrics:
+            value = F.when(F.col(config) == F.lit(level), F.col(m))
+            aggs.append(F.struct(F.count(value).alias("n"), F.sum(value).alias("total")).alias(f"{side}_{m}"))
+    wide = rows.where(F.col(config).isin(baseline, other)).groupBy(*keys).agg(*aggs)
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"baseline_{m}").alias("b"), F.col(f"other_{m}").alias("o"))
+                      for m in metrics])
+    return (wide.select(*keys, F.explode(pairs).alias("p")).where("p.b.n > 0 AND p.o.n > 0")
+            .select(*keys, "p.metric", F.col("p.b.n").alias("baseline_runs"), F.col("p.o.n").alias("other_runs"),
+                    F.col("p.b.total").alias("baseline_total"), F.col("p.o.total").alias("other_total"),
+                    (F.col("p.b.total") / F.col("p.b.n")).alias("baseline_avg"), (F.col("p.o.total") / F.col("p.o.n")).alias("other_avg")))
+
+
 def normalized_hint(hint: str = "hint"):
     """Upper-cased hint without surrounding white space; null or empty reads as 'NONE'."""
     cleaned = F.upper(F.trim(F.col(hint), F.lit(" \t\n\x0b\x0c\r")))

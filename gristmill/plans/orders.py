@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gristmill.functions.scalar import trim_blanks
+from gristmill.functions.scalar import money_divide, trim_blanks
 from gristmill.functions.sqlfuncs import define_inclusive_day_count, define_to_base_currency
 from gristmill.operators.relational import (filter_between, filter_null, inner_join_staged, primary_key_check,
-                                            sort_ascending, sort_bounded, stage_table, top_k)
+                                            sort_ascending, sort_bounded, stage_table, top_k, with_staged)
 from gristmill.operators.sales import (base_amount, converted_total_case as total_case,
                                        converted_total_with_function, with_rates)
 from gristmill.plans.common import load
@@ -321,3 +321,68 @@ def approx_distinct_accounts_by_month(spark: SparkSession, root: str, rsd: float
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.approx_count_distinct(trim_blanks("account_number"), rsd).alias("accounts")))
 
+
+def bulk_customer_report(spark: SparkSession, root: str, min_qty: int = 40) -> DataFrame:
+    """Customers who order in bulk, and how much of those orders the bulk lines make up.
+
+    The ids of orders with a line of more than ``min_qty`` pieces are staged once; headers and
+    lines are both cut down to them.
+    """
+    lines = load(spark, root, "order_details", "detail_id", "order_id", "qty", "line_total").dropDuplicates(["detail_id"])
+    headers = load(spark, root, "order_headers", "order_id", "customer_id")
+    bulk = F.col("qty") > min_qty
+
+    def report(ids: DataFrame) -> DataFrame:
+        per_order = lines.join(ids, "order_id", "left_semi").groupBy("order_id").agg(
+            F.count(F.when(bulk, True)).alias("bulk_lines"), F.sum(F.when(bulk, F.col("line_total"))).alias("bulk_total"),
+            F.count(F.lit(1)).alias("lines"), F.sum("line_total").alias("lines_total"))
+        totals = [F.sum(c).cast("decimal(29,4)").alias(c) for c in ["bulk_total", "lines_total"]]
+        return (headers.join(ids, "order_id", "left_semi").join(per_order, "order_id").groupBy("customer_id")
+                .agg(F.count(F.lit(1)).alias("bulk_orders"), F.sum("bulk_lines").alias("bulk_lines"), F.sum("lines").alias("lines"), *totals)
+                .select("customer_id", "bulk_orders", "bulk_lines", "bulk_total", "lines", "lines_total"))
+
+    return with_staged(lines.where(bulk).select("order_id").distinct(), STAGED_IDS, report)
+
+
+BULK_CUSTOMER_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT detail_id, order_id, qty, line_total FROM order_details),
+ids AS (SELECT DISTINCT order_id FROM d WHERE qty > 40)
+SELECT h.customer_id, COUNT(DISTINCT h.order_id) AS bulk_orders, COUNT(*) FILTER (WHERE d.qty > 40) AS bulk_lines,
+       CAST(SUM(d.line_total) FILTER (WHERE d.qty > 40) AS DECIMAL(29,4)) AS bulk_total, COUNT(*) AS lines,
+       CAST(SUM(d.line_total) AS DECIMAL(29,4)) AS lines_total
+FROM order_headers h JOIN ids ON ids.order_id = h.order_id JOIN d ON d.order_id = h.order_id GROUP BY h.customer_id
+"""
+
+
+def order_fx_difference(spark: SparkSession, root: str) -> DataFrame:
+    """Gain or loss on shipped foreign-currency orders between their own rate and the rate when they shipped.
+
+    The rate when an order shipped is its currency's latest on or before that day. Each rate holds
+    until the currency's next one, so the search is an equi-join on currency with a range of days.
+    """
+    rates = load(spark, root, "currency_rates", "rate_id", "rate_date", "to_code", "average_rate")
+    headers = load(spark, root, "order_headers", "order_id", "rate_id", "sub_total", "ship_date").where("ship_date IS NOT NULL")
+    orders = headers.join(rates.select("rate_id", F.col("to_code").alias("currency"), F.col("average_rate").alias("order_rate")), "rate_id")
+    periods = (rates.groupBy("to_code", "rate_date").agg(F.max_by("average_rate", "rate_id").alias("ship_rate"))
+               .withColumn("until", F.lead("rate_date").over(Window.partitionBy("to_code").orderBy("rate_date"))))
+    day = F.to_date("ship_date")
+    holds = ((F.col("currency") == F.col("to_code")) & (day >= F.col("rate_date"))
+             & (F.col("until").isNull() | (day < F.col("until"))))
+    return (orders.join(periods, holds, "left")
+            .withColumn("base_at_order", money_divide("sub_total", "order_rate"))
+            .withColumn("base_at_ship", F.when(F.col("ship_rate").isNotNull(), money_divide("sub_total", "ship_rate")))
+            .select("order_id", "currency", "order_rate", "ship_rate", "base_at_order", "base_at_ship",
+                    (F.col("base_at_ship") - F.col("base_at_order")).alias("difference")))
+
+
+ORDER_FX_DIFFERENCE_SQL = """
+WITH o AS (SELECT h.order_id, r.to_code AS currency, r.average_rate AS order_rate, h.sub_total,
+                  (SELECT s.average_rate FROM currency_rates s WHERE s.to_code = r.to_code AND s.rate_date <= CAST(h.ship_date AS DATE)
+                   ORDER BY s.rate_date DESC, s.rate_id DESC LIMIT 1) AS ship_rate
+           FROM order_headers h JOIN currency_rates r ON r.rate_id = h.rate_id WHERE h.ship_date IS NOT NULL),
+b AS (SELECT order_id, currency, order_rate, ship_rate,
+             CAST(CAST((CAST(sub_total * 10000 AS HUGEINT) * 10000) // CAST(order_rate * 10000 AS HUGEINT) AS DECIMAL(30,0)) * 0.0001 AS DECIMAL(19,4)) AS base_at_order,
+             CAST(CAST((CAST(sub_total * 10000 AS HUGEINT) * 10000) // CAST(ship_rate * 10000 AS HUGEINT) AS DECIMAL(30,0)) * 0.0001 AS DECIMAL(19,4)) AS base_at_ship
+      FROM o)
+SELECT *, CAST(base_at_ship - base_at_order AS DECIMAL(20,4)) AS difference FROM b
+"""

@@ -9,7 +9,8 @@ from gristmill.functions.scalar import integer_divide, wall_micros
 from gristmill.functions.statparse import parse_stat_lines
 from gristmill.operators.relational import outer_apply, primary_key_check, top_k
 from gristmill.operators.sequence import grant_status_labels as label_runs, last_by
-from gristmill.operators.workload import compare_runs, normalized_hint, query_stats_report as report
+from gristmill.operators.workload import (compare_runs, compare_totals, normalized_hint, query_stats_report as report,
+                                          run_statistics)
 from gristmill.plans.common import load, runs
 
 # De-duplicated runs in the result SQL: copies of an exec_id are equal in every column.
@@ -83,6 +84,79 @@ LEFT JOIN db_objects o ON o.object_id = t.object_id
 """
 
 
+def object_stats_report(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """Run statistics of every object that owns statements, such as a stored procedure.
+
+    ``name`` limits the report to one object, given as ``schema.name`` in any case. Statements
+    without a known owner are left out.
+    """
+    objects = load(spark, root, "db_objects", "object_id", "schema_name", "name", "kind")
+    if name is not None:
+        objects = objects.where(F.lower(F.concat_ws(".", "schema_name", "name")) == name.lower())
+    owned = load(spark, root, "statement_texts", "query_id", "object_id").join(objects.select("object_id"), "object_id", "left_semi")
+    r = runs(spark, root, "query_id", "ts", "granted_kb", "used_kb", "ideal_kb", "elapsed_us", "logical_reads")
+    stats = run_statistics(r.join(owned, "query_id"), "object_id", F.countDistinct("query_id").alias("statements"))
+
+    def average(what: str, count: str) -> F.Column:
+        return integer_divide(f"total_{what}", count).alias(f"avg_{what}")
+
+    def ms(value) -> F.Column:
+        return integer_divide(value, F.lit(1000))
+
+    return stats.join(objects, "object_id").select(
+        "object_id", "schema_name", "name", "kind", "statements", "exec_count",
+        average("grant_kb", "n_grant"), F.col("last.granted_kb").alias("last_grant_kb"), "min_grant_kb", "max_grant_kb",
+        average("used_kb", "n_used"), F.col("last.used_kb").alias("last_used_kb"), "min_used_kb", "max_used_kb",
+        F.col("last.ideal_kb").alias("ideal_kb"),
+        ms(integer_divide("total_elapsed_us", "exec_count")).alias("avg_time_ms"), ms("last.elapsed_us").alias("last_time_ms"),
+        ms("min_elapsed_us").alias("min_time_ms"), ms("max_elapsed_us").alias("max_time_ms"),
+        average("reads", "n_reads"), F.col("last.logical_reads").alias("last_reads"), "min_reads", "max_reads")
+
+
+OBJECT_STATS_REPORT_SQL = f"""
+WITH {_RUNS},
+r AS (SELECT o.*, runs.* FROM runs JOIN statement_texts t ON t.query_id = runs.query_id
+      JOIN db_objects o ON o.object_id = t.object_id),
+l AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY ts DESC, exec_id DESC) = 1),
+a AS (SELECT object_id, COUNT(DISTINCT query_id) AS statements, COUNT(*) AS exec_count,
+             CAST(SUM(granted_kb) // COUNT(granted_kb) AS BIGINT) AS avg_grant_kb, MIN(granted_kb) AS min_grant_kb, MAX(granted_kb) AS max_grant_kb,
+             CAST(SUM(used_kb) // COUNT(used_kb) AS BIGINT) AS avg_used_kb, MIN(used_kb) AS min_used_kb, MAX(used_kb) AS max_used_kb,
+             CAST((SUM(elapsed_us) // COUNT(*)) // 1000 AS BIGINT) AS avg_time_ms, MIN(elapsed_us) // 1000 AS min_time_ms,
+             MAX(elapsed_us) // 1000 AS max_time_ms,
+             CAST(SUM(logical_reads) // COUNT(logical_reads) AS BIGINT) AS avg_reads, MIN(logical_reads) AS min_reads, MAX(logical_reads) AS max_reads
+      FROM r GROUP BY object_id)
+SELECT a.object_id, l.schema_name, l.name, l.kind, statements, exec_count,
+       avg_grant_kb, l.granted_kb AS last_grant_kb, min_grant_kb, max_grant_kb,
+       avg_used_kb, l.used_kb AS last_used_kb, min_used_kb, max_used_kb, l.ideal_kb,
+       avg_time_ms, l.elapsed_us // 1000 AS last_time_ms, min_time_ms, max_time_ms,
+       avg_reads, l.logical_reads AS last_reads, min_reads, max_reads
+FROM a JOIN l ON l.object_id = a.object_id
+"""
+
+
+def daily_totals_by_level(spark: SparkSession, root: str, baseline: int = 140, other: int = 150) -> DataFrame:
+    """Per day, the total run time, CPU time and reads at two compatibility levels."""
+    r = runs(spark, root, "ts", "compat_level", "elapsed_us", "cpu_us", "logical_reads").withColumn("run_day", F.to_date("ts"))
+    totals = compare_totals(r, ["run_day"], "compat_level", baseline, other, ["elapsed_us", "cpu_us", "logical_reads"])
+    return totals.drop("baseline_avg", "other_avg").withColumn("diff", F.col("other_total") - F.col("baseline_total")).withColumn(
+        "ratio", F.when(F.col("baseline_total") != 0, F.col("other_total") / F.col("baseline_total")))
+
+
+DAILY_TOTALS_BY_LEVEL_SQL = f"""
+WITH {_RUNS},
+m AS (UNPIVOT (SELECT CAST(ts AS DATE) AS run_day, compat_level, elapsed_us, cpu_us, logical_reads FROM runs)
+      ON elapsed_us, cpu_us, logical_reads INTO NAME metric VALUE v),
+a AS (SELECT run_day, metric, COUNT(v) FILTER (WHERE compat_level = 140) AS baseline_runs,
+             COUNT(v) FILTER (WHERE compat_level = 150) AS other_runs,
+             CAST(SUM(v) FILTER (WHERE compat_level = 140) AS BIGINT) AS baseline_total,
+             CAST(SUM(v) FILTER (WHERE compat_level = 150) AS BIGINT) AS other_total
+      FROM m GROUP BY run_day, metric)
+SELECT *, other_total - baseline_total AS diff,
+       CASE WHEN baseline_total <> 0 THEN other_total / baseline_total END AS ratio
+FROM a WHERE baseline_runs > 0 AND other_runs > 0
+"""
+
+
 def compare_runs_by_level(spark: SparkSession, root: str, baseline: int = 140, other: int = 150) -> DataFrame:
     """Per statement and metric, the mean at the ``other`` level against the ``baseline``."""
     r = runs(spark, root, "query_id", "compat_level", "elapsed_us", "cpu_us", "logical_reads")
@@ -380,6 +454,35 @@ FROM a LEFT JOIN r ON r.exec_id = a.exec_id
 """
 
 
+TABLE_COUNTERS = ["scan_count", "logical_reads", "physical_reads", "read_ahead_reads", "lob_logical_reads",
+                  "lob_physical_reads", "lob_read_ahead_reads"]
+
+
+def table_reads_by_level(spark: SparkSession, root: str, baseline: int = 140, other: int = 150) -> DataFrame:
+    """Per table and counter of the statistics lines, the mean of a run at two compatibility levels."""
+    lines = io_stats_extract(spark, root).where("kind = 'io' AND table_name IS NOT NULL")
+    per_run = lines.groupBy("exec_id", "table_name").agg(*[F.sum(c).alias(c) for c in TABLE_COUNTERS])
+    leveled = per_run.join(runs(spark, root, "compat_level"), "exec_id")
+    out = compare_totals(leveled, ["table_name"], "compat_level", baseline, other, TABLE_COUNTERS)
+    return out.drop("baseline_total", "other_total").withColumn("diff", F.col("other_avg") - F.col("baseline_avg")).withColumn(
+        "ratio", F.when(F.col("baseline_avg") != 0, F.col("other_avg") / F.col("baseline_avg")))
+
+
+TABLE_READS_BY_LEVEL_SQL = f"""
+WITH p AS ({IO_STATS_EXTRACT_SQL}),
+s AS (SELECT exec_id, table_name, {", ".join(f"SUM({c}) AS {c}" for c in TABLE_COUNTERS)}
+      FROM p WHERE kind = 'io' AND table_name IS NOT NULL GROUP BY exec_id, table_name),
+m AS (UNPIVOT s ON {", ".join(TABLE_COUNTERS)} INTO NAME metric VALUE v),
+a AS (SELECT table_name, metric, COUNT(v) FILTER (WHERE compat_level = 140) AS baseline_runs,
+             COUNT(v) FILTER (WHERE compat_level = 150) AS other_runs,
+             AVG(v) FILTER (WHERE compat_level = 140) AS baseline_avg, AVG(v) FILTER (WHERE compat_level = 150) AS other_avg
+      FROM m JOIN (SELECT DISTINCT exec_id, compat_level FROM exec_runs) r ON r.exec_id = m.exec_id
+      GROUP BY table_name, metric)
+SELECT *, other_avg - baseline_avg AS diff, CASE WHEN baseline_avg <> 0 THEN other_avg / baseline_avg END AS ratio
+FROM a WHERE baseline_runs > 0 AND other_runs > 0
+"""
+
+
 def approx_elapsed_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
     """Per statement: exact run count and approximate 50th, 95th and 99th percentile of elapsed
     time. Each task keeps a bounded quantile summary per statement (rank error about

@@ -52,6 +52,11 @@ CASES = {
     "statement_object_names": (statements.statement_object_names, statements.STATEMENT_OBJECT_NAMES_SQL, False),
     "statement_text_search": (statements.statement_text_search, statements.STATEMENT_TEXT_SEARCH_SQL, False),
     "statement_text_groups": (statements.statement_text_groups, statements.STATEMENT_TEXT_GROUPS_SQL, False),
+    "bulk_customer_report": (orders.bulk_customer_report, orders.BULK_CUSTOMER_REPORT_SQL, False),
+    "order_fx_difference": (orders.order_fx_difference, orders.ORDER_FX_DIFFERENCE_SQL, False),
+    "object_stats_report": (workload.object_stats_report, workload.OBJECT_STATS_REPORT_SQL, False),
+    "daily_totals_by_level": (workload.daily_totals_by_level, workload.DAILY_TOTALS_BY_LEVEL_SQL, False),
+    "table_reads_by_level": (workload.table_reads_by_level, workload.TABLE_READS_BY_LEVEL_SQL, False),
 }
 
 
