@@ -24,14 +24,16 @@ BLOCK_ROWS = 4_000      # vectors of a list, and vectors looked up in it, that o
 
 @dataclass(frozen=True)
 class Codebook:
-    """Centres of the inverted lists, and per subspace the vectors that codes stand for."""
+    """Cells of the inverted lists, their middles, and per subspace the vectors that codes stand for."""
 
+    cells: np.ndarray       # centres x dimensions, list by list
+    starts: np.ndarray      # per list, its first cell
     centres: np.ndarray     # lists x dimensions
     words: np.ndarray       # subspaces x codes x dimensions / subspaces
 
     def probes(self, unit: np.ndarray, count: int) -> np.ndarray:
-        """Per vector, the lists with the nearest centres, nearest first."""
-        far = (self.centres ** 2).sum(axis=1) - 2 * unit @ self.centres.T
+        """Per vector, the lists with the nearest cells, nearest first."""
+        far = np.minimum.reduceat((self.cells ** 2).sum(axis=1) - 2 * unit @ self.cells.T, self.starts, axis=1)
         return np.argsort(far, axis=1, kind="stable")[:, :count].astype(np.int32)
 
     def encode(self, residual: np.ndarray) -> np.ndarray:
@@ -57,21 +59,44 @@ def _k_means(points: np.ndarray, k: int, rng: np.random.Generator, rounds: int =
     return centres
 
 
+def _merged(centres: np.ndarray, cosine: float) -> np.ndarray:
+    """Per centre the number of its list: centres whose directions are linked, also by way of others, share one."""
+    unit = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    linked, lists = unit @ unit.T >= cosine, np.full(len(centres), -1)
+    for first in range(len(centres)):
+        if lists[first] < 0:
+            number, reached = lists.max() + 1, np.array([first])
+            while len(reached):
+                lists[reached] = number
+                reached = np.flatnonzero(linked[reached].any(axis=0) & (lists < 0))
+    return lists
+
+
 def _units(vectors: pa.ListArray) -> np.ndarray:
     values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def fit_codebook(vectors: DataFrame, lists: int, seed: int = 1) -> Codebook:
-    """Fit list centres and codes on the ``SAMPLE`` rows of ``vectors(key, vector)`` with the least keys."""
+def fit_codebook(vectors: DataFrame, lists: int, cosine: float = COSINE, seed: int = 1) -> Codebook:
+    """Fit lists and codes on the ``SAMPLE`` rows of ``vectors(key, vector)`` with the least keys."""
     rows = vectors.orderBy("key").limit(SAMPLE).toArrow()
-    unit, rng = _units(rows.column("vector").combine_chunks()), np.random.default_rng(seed)
-    centres = _k_means(unit, lists, rng)
-    residual = unit - centres[_nearest(unit, centres)]
+    return _fitted(_units(rows.column("vector").combine_chunks()), lists, cosine, seed)
+
+
+def _fitted(unit: np.ndarray, lists: int, cosine: float, seed: int = 1) -> Codebook:
+    """At most ``lists`` lists. Centres within link distance share one, so a tight group is not split."""
+    rng = np.random.default_rng(seed)
+    cells = _k_means(unit, lists, rng)
+    number = _merged(cells, cosine)
+    cells, number = cells[np.argsort(number, kind="stable")], np.sort(number)
+    home = number[_nearest(unit, cells)]
+    starts = np.flatnonzero(np.diff(number, prepend=-1))
+    centres = np.add.reduceat(cells, starts) / np.bincount(number)[:, None]
+    residual = unit - centres[home]
     subspaces = next(m for m in range(min(SUBSPACES, unit.shape[1]), 0, -1) if unit.shape[1] % m == 0)
     parts = residual.reshape(len(unit), subspaces, -1)
     words = [_k_means(parts[:, m], CODES, rng) for m in range(subspaces)]
-    return Codebook(centres, np.stack(words))
+    return Codebook(cells, starts, centres, np.stack(words))
 
 
 def similar_vectors(vectors: DataFrame, key: str = "vec_id", column: str = "embedding", cosine: float = COSINE,
@@ -86,7 +111,8 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", column: str = "embe
     replaced.
 
     Every vector is stored in the inverted list of its nearest centre, as codes of its residual,
-    and looked up in ``probes`` lists. Its distances to a list's rows come from a table per
+    and looked up in ``probes`` lists. Centres within link distance of each other share a list, so
+    a tight group of any size stays together. Its distances to a list's rows come from a table per
     subspace. A row's known coding error bounds how far they can be off, so the exact cosine is
     computed for all rows that can reach the limit and for few others. What is missed are pairs
     in which neither vector's probes include the other's list.
@@ -102,7 +128,7 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", column: str = "embe
         return vectors.drop(column).withColumns({"n_links": F.lit(0).cast("long"), "component_id": F.col(key), "kept": F.lit(True)})
     fitting = rows.where(F.size("vector") == common.d)
     lists = int(min(MOST_LISTS, max(1, fitting.count() // LIST_ROWS)))
-    found = stored(_searched(fitting, fit_codebook(fitting, lists), cosine, min(probes, lists)), "vector-links")
+    found = stored(_searched(fitting, fit_codebook(fitting, lists, cosine), cosine, probes), "vector-links")
 
     parts = connected_components(found.select(F.col("key").alias("a"), F.col("other").alias("b")))
     degrees = found.groupBy("key").agg(F.sum("links").alias("links"))

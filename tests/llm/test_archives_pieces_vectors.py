@@ -61,6 +61,20 @@ def test_similar_vectors(spark, monkeypatch):
     assert vectors.similar_vectors(spark.createDataFrame(odd[:3], "vec_id long, embedding array<float>")).count() == 3
 
 
+def test_tight_group_keeps_its_links_over_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LIST_ROWS", 20)           # 150 lists before those of the group are merged
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(3000, 32))
+    points[:1000] = points[0] + rng.normal(size=(1000, 32)) * 0.25
+    points = points.astype(np.float32).astype(np.float64)
+    table = spark.createDataFrame([(i, point.tolist()) for i, point in enumerate(points)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: r for r in vectors.similar_vectors(table).collect()}
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.9).sum() - len(points)
+    assert linked > 500_000
+    assert 0.99 * linked <= sum(r.n_links for r in found.values()) <= linked
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     left = corpus_pipeline.run(spark, sf0001).collect()
