@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gristmill.llm.spans import with_matches
-from gristmill.llm.storage import sized, stored
+from gristmill.llm.storage import BROADCAST_IDS, sized, stored
 
 # Formats, in the order in which spans are listed. The look-behinds and possessive quantifiers
 # leave the matches as they are and keep long runs of letters or digits from being tried again
@@ -17,7 +19,10 @@ FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-NEAR = 60           # characters on each side of personal data in which words count as its company
+WORD = r"\p{L}\p{M}\p{N}"      # characters that words are made of
+COVER = "\uffff"                # stands for personal data when the words around it are read
+# They tell nothing about anybody, also where a small table has them beside one address only.
+FUNCTION_WORDS = ("a", "and", "at", "by", "for", "in", "is", "of", "on", "or", "the", "to")
 SUPPORT = 3         # documents in which a word must accompany the same data before it is judged
 GENERALISE_AT = 0.7  # share of the data's information that a word may give away before it is
 REMOVE_AT = 0.9      # replaced by a class of words, and before it is removed
@@ -72,68 +77,83 @@ VALID = {
 }
 
 
-def _company(text: Column, base: Column) -> Column:
-    """The words near each base span: position, lower-cased word, and the data they accompany.
+def _word(found: Column) -> Column:
+    return F.xxhash64(F.lower(found))
 
-    Words are runs of four letters or more, wholly within ``NEAR`` characters of the span and
-    outside every base span.
-    """
-    def words(span: Column) -> Column:
-        first = F.greatest(span["start"] - NEAR, F.lit(0))
-        around = F.substring(text, first + 1, span["end"] + NEAR - first)
-        pieces = F.split(around, r"(?<=\P{L})(?=\p{L})|(?<=\p{L})(?=\P{L})")
-        placed = F.aggregate(
-            pieces, F.struct(first.alias("at"), F.array().cast("array<struct<start:int,end:int,word:string>>").alias("words")),
-            lambda done, piece: F.struct(
-                (done["at"] + F.char_length(piece)).alias("at"),
-                F.concat(done["words"], F.array(F.struct(
-                    done["at"].alias("start"), (done["at"] + F.char_length(piece)).alias("end"),
-                    F.lower(piece).alias("word")))).alias("words")),
-            lambda done: done["words"])
-        whole = F.filter(placed, lambda w: w["word"].rlike(r"^\p{L}{4,}$")
-                         & ((w["start"] > first) | (first == 0))
-                         & ((w["end"] < span["end"] + NEAR) | (w["end"] == F.char_length(text)))
-                         & ~F.exists(base, lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
-        return F.transform(whole, lambda w: F.struct(
-            w["start"].alias("start"), w["end"].alias("end"), w["word"].alias("word"),
-            F.xxhash64(span["kind"], F.lower(span["found"])).alias("data")))
-
-    return F.flatten(F.transform(base, words))
+
+def _words() -> Column:
+    """The distinct words of ``text``, hashed, without those that touch a base span."""
+    outside = _replaced(F.coalesce("text", F.lit("")), F.array_sort("base"), lambda span: F.lit(COVER))
+    words = F.filter(F.split(outside, f"[^{WORD}{COVER}]+"), lambda w: (w != "") & ~w.contains(COVER))
+    return F.array_distinct(F.transform(words, _word))
 
 
 def revealing_words(found: DataFrame, support: int = SUPPORT, least: float = GENERALISE_AT) -> DataFrame:
-    """``(data, word, reveals)``: how much of the data's information its company gives away.
+    """``(row, word, reveals)``: words of a text that give away personal data in it, and how much.
 
     Over all documents, ``reveals`` is the pointwise mutual information of word and data divided
     by the data's own information, ``log(N n(word, data) / (n(word) n(data))) / log(N / n(data))``:
-    1 if the word never occurs without the data nearby, 0 if it occurs as often without. Counts are
-    of documents. Only words found near the data in ``support`` documents are judged. ``found``
-    needs ``text, row, base, company``.
+    1 if the word never occurs without the data in the same text, 0 if it occurs as often without.
+    Counts are of documents. Only words found with the data in ``support`` documents are judged.
+    Of several data in a text, the one that a word reveals most counts. ``found`` needs ``text,
+    row, base``.
     """
-    total = found.count()
-    pairs = (found.select("row", F.explode("company").alias("c")).select("row", "c.data", "c.word").distinct()
-             .groupBy("data", "word").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= support))
-    pairs = stored(pairs, "company-pairs")
-    data = (found.select("row", F.explode("base").alias("b"))
-            .select("row", F.xxhash64("b.kind", F.lower("b.found")).alias("data")).distinct()
-            .groupBy("data").agg(F.count(F.lit(1)).alias("n_data")))
-    known = stored(pairs.select(F.col("word").alias("known")).distinct(), "company-words")
-    words = (found.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("word"))
-             .join(sized(known), F.col("word") == F.col("known"), "left_semi")
-             .groupBy("word").agg(F.count(F.lit(1)).alias("n_word")))
-    own = F.log(F.lit(float(total)) / F.col("n_data"))
-    shared = F.log(F.lit(float(total)) * F.col("both") / (F.col("n_word") * F.col("n_data")))
-    return (pairs.join(data, "data").join(words, "word")
-            .select("data", "word", F.when(own > 0, shared / own).otherwise(0.0).alias("reveals"))
-            .where(F.col("reveals") >= least))
+    total = float(found.count())
+    data = found.select("row", F.explode(F.array_distinct(F.transform(
+        "base", lambda b: F.xxhash64(b["kind"], F.lower(b["found"]))))).alias("data"))
+    known = stored(data.groupBy("data").agg(F.count(F.lit(1)).alias("n_data")).where(F.col("n_data") >= support), "repeated-data")
+    held = sized(stored(data.join(sized(known), "data"), "held-data"), BROADCAST_IDS)
+
+    def most(n_data: Column) -> Column:
+        """Documents that a word can be in at most to reveal ``least`` of data in ``n_data``."""
+        return F.lit(total) * F.pow(n_data / F.lit(max(total, 1.0)), F.lit(least)) * (1 + 1e-9)
+
+    limit = known.agg(F.max(most(F.col("n_data")))).first()[0] or 0.0
+    words = (found.select(F.explode(_words()).alias("word"), (F.size("base") > 0).alias("beside")).groupBy("word")
+             .agg(F.count(F.lit(1)).alias("n_word"), F.count_if("beside").alias("n_beside"))
+             .where((F.col("n_beside") >= support) & (F.col("n_word") <= limit)
+                    & ~F.col("word").isin(*[_word(F.lit(w)) for w in FUNCTION_WORDS])).drop("n_beside"))
+
+    def met(words: DataFrame) -> DataFrame:
+        return (found.where(F.size("base") > 0).select("row", F.explode(_words()).alias("word"))
+                .join(sized(words, BROADCAST_IDS), "word").join(held, "row").where(F.col("n_word") <= most(F.col("n_data"))))
+
+    own = F.log(F.lit(total) / F.col("n_data"))
+    shared = F.log(F.lit(total) * F.col("both") / (F.col("n_word") * F.col("n_data")))
+    pairs = (met(stored(words, "rare-words")).groupBy("data", "word", "n_data", "n_word").agg(F.count(F.lit(1)).alias("both"))
+             .where(F.col("both") >= support)
+             .select("data", "word", "n_word", F.when(own > 0, shared / own).otherwise(0.0).alias("reveals"))
+             .where(F.col("reveals") >= least))
+    pairs = stored(pairs, "revealing-words")
+    judged = stored(pairs.select("word", "n_word").distinct(), "judged-words")
+    return (met(judged).join(sized(pairs.drop("n_word")), ["data", "word"])
+            .groupBy("row", "word").agg(F.max("reveals").alias("reveals")))
+
+
+def _terms(remove_at: float) -> Column:
+    """The spans of all words of ``text`` that are in ``hidden``, outside every base span."""
+    def step(done: Column, piece: Column) -> Column:
+        end = done["at"] + F.char_length(piece)
+        place = F.array_position("hidden.word", _word(piece)).cast("int")
+        apart = ~F.exists("base", lambda b: (b["start"] < end) & (done["at"] < b["end"]))
+        kind = F.when(F.get("hidden.reveals", place - 1) >= remove_at, "removed").otherwise("generalised")
+        span = F.struct(done["at"].alias("start"), end.alias("end"), kind.alias("kind"), F.lower(piece).alias("found"))
+        return F.struct(end.alias("at"), F.when((place > 0) & apart, F.concat(done["spans"], F.array(span)).cast(SPAN))
+                        .otherwise(done["spans"]).alias("spans"))
+
+    pieces = F.split("text", f"(?<=[^{WORD}])(?=[{WORD}])|(?<=[{WORD}])(?=[^{WORD}])")
+    none = F.array().cast(SPAN)
+    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+    return F.when(F.size("hidden") > 0, spans).otherwise(none)
 
 
 def sanitise(docs: DataFrame, support: int = SUPPORT, generalise_at: float = GENERALISE_AT,
              remove_at: float = REMOVE_AT) -> DataFrame:
     """``docs`` with ``base``, ``terms`` and ``clean_text``.
 
-    ``base`` holds the spans found by format. ``terms`` holds the words near them that reveal
-    them (see :func:`revealing_words`), of the kind ``removed`` or ``generalised``. In
+    ``base`` holds the spans found by format. ``terms`` holds every occurrence, anywhere in the
+    text, of words that reveal them (see :func:`revealing_words`), of the kind ``removed`` or
+    ``generalised``. Words are runs of letters and digits of any length. In
     ``clean_text`` base spans read ``[EMAIL]``, ``[IP]``, ``[CARD]`` and ``[PHONE]``, generalised
     words ``[WORD]``, and removed words are gone. Overlapping spans are replaced together, under
     the name of the one that starts first. A text without personal data stays as it is; a null
@@ -141,30 +161,25 @@ def sanitise(docs: DataFrame, support: int = SUPPORT, generalise_at: float = GEN
     with the names of the added ones are replaced.
     """
     docs = docs.drop("base", "terms", "clean_text")
-    text = F.coalesce("text", F.lit(""))
-    found = (find_formats(docs).withColumn("company", _company(text, F.col("base")))
-             .withColumn("row", F.monotonically_increasing_id()))
-    found = stored(found, "personal-data")
-    revealing = stored(revealing_words(found, support, generalise_at), "revealing-words")
-    terms = (found.select("row", F.explode("company").alias("c")).select("row", "c.*").join(sized(revealing), ["data", "word"])
-             .groupBy("row", "start", "end", "word").agg(F.max("reveals").alias("reveals"))
-             .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
-                 "start", "end", F.when(F.col("reveals") >= remove_at, "removed").otherwise("generalised").alias("kind"),
-                 F.col("word").alias("found")))).alias("terms")))
-    terms = stored(terms, "revealing-terms")
-    rows = found.join(sized(terms), "row", "left").withColumn("terms", F.coalesce("terms", F.array().cast(SPAN)))
-    return rows.withColumn("clean_text", _replaced(F.col("text"), F.array_sort(F.concat("base", "terms")))).select(
+    found = stored(find_formats(docs).withColumn("row", F.monotonically_increasing_id()), "personal-data")
+    hidden = (revealing_words(found, support, generalise_at).groupBy("row")
+              .agg(F.collect_list(F.struct("word", "reveals")).alias("hidden")))
+    rows = found.join(sized(stored(hidden, "revealing-terms")), "row", "left").withColumn("terms", _terms(remove_at))
+    return rows.withColumn("clean_text", _replaced(F.col("text"), F.array_sort(F.concat("base", "terms")), _name)).select(
         *docs.columns, "base", "terms", "clean_text")
 
 
-def _replaced(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by the name of its kind."""
+def _name(span: Column) -> Column:
+    return F.when(span["kind"] == "removed", "").when(span["kind"] == "generalised", "[WORD]").otherwise(
+        F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
+
+
+def _replaced(text: Column, spans: Column, name: Callable[[Column], Column]) -> Column:
+    """``text`` with each span replaced by its name."""
     def step(done: Column, s: Column) -> Column:
-        name = F.when(s["kind"] == "removed", "").when(s["kind"] == "generalised", "[WORD]").otherwise(
-            F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
         before = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
         return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(
-            s["start"] >= done["at"], F.concat(done["parts"], F.array(before, name))).otherwise(done["parts"]).alias("parts"))
+            s["start"] >= done["at"], F.concat(done["parts"], F.array(before, name(s)))).otherwise(done["parts"]).alias("parts"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     cut = F.aggregate(spans, start, step, lambda done: F.concat(
