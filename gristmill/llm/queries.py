@@ -27,9 +27,11 @@ def piece_model() -> str:
 def quality_resampling(spark: SparkSession, root: str) -> DataFrame:
     """Documents drawn for their likeness to those labelled as good.
 
-    ``doc_id, log_weight, draw, selected``. A document counts as good if any of its labels says so.
+    ``doc_id, log_weight, draw, selected``. A document counts as good if a label gives it quality 1 and all
+    say that it is not toxic.
     """
-    labels = table(spark, root, "labels").groupBy(F.col("doc_id").alias("labelled")).agg((F.max("quality") == 1).alias("good"))
+    labels = table(spark, root, "labels").groupBy(F.col("doc_id").alias("labelled")).agg(
+        ((F.max("quality") == 1) & (F.max("toxic") == 0)).alias("good"))
     docs = table(spark, root, "documents").select("doc_id", "text")
     joined = docs.join(sized(stored(labels, "labels"), BROADCAST_IDS), F.col("doc_id") == F.col("labelled"), "left").drop("labelled")
     return quality.resample(joined.withColumn("good", F.coalesce("good", F.lit(False))), "good").drop("good")
