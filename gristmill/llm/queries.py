@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristmill.llm import (decontamination, jaccard_join, language, pieces, pii, quality, secrets, sharding,
-                           vectors, warc)
+from gristmill.llm import (decontamination, exact_copies, jaccard_join, language, phrases, pieces, pii, quality, secrets,
+                           sharding, vectors, warc)
 from gristmill.llm.storage import BROADCAST_IDS, sized, stored, table
 from gristmill.session import work_path
 
@@ -129,3 +129,24 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     placed = sharding.shard_documents(table(spark, root, "documents"), tree, sharding.grown(tree, SHARDS))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard",
                          F.col("slot").cast("long").alias("slot"), "grown_shard")
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that are equal but for white space: ``doc_id, keep_id, group_size, kept, text_sha256``."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return exact_copies.exact_copies(docs).select(
+        "doc_id", "keep_id", "group_size", "kept", F.sha2(exact_copies.content().cast("binary"), 256).alias("text_sha256"))
+
+
+EXACT_DUPLICATES_SQL = r"""
+WITH d AS (SELECT doc_id, length(coalesce(text, '')) AS size,
+                  regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content FROM documents)
+SELECT doc_id, first_value(doc_id) OVER w AS keep_id, count(*) OVER (PARTITION BY content) AS group_size,
+       doc_id = first_value(doc_id) OVER w AS kept, sha256(content) AS text_sha256
+FROM d WINDOW w AS (PARTITION BY content ORDER BY size DESC, doc_id)
+"""
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases of two to four words that belong together, per language: ``lang, rank, phrase, a, l, r, n, score``."""
+    return phrases.collocations(table(spark, root, "documents"))

@@ -38,6 +38,11 @@ def sized(side: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(side) if few else side
 
 
+def own_prefix(df: DataFrame) -> str:
+    """Underscores that no column of ``df`` starts with, for the names of columns added on the way."""
+    return "_" * (1 + max((len(name) - len(name.lstrip("_")) for name in df.columns), default=0))
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` of a folder that holds one ``<name>.parquet`` per table."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
