@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["order_headers", "order_details", "currency_rates", "sale_records", "exec_runs",
-          "statement_texts", "db_objects", "stat_messages"]
+          "statement_texts", "db_objects", "stat_messages", "documents"]
 
 
 def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
