@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ SALTS = 16                  # parts in which the copies of one content are merge
 
 def content() -> Column:
     """What is compared of ``text``: all of it but white space. A null text counts as empty."""
-    return F.translate(F.coalesce(F.col("text"), F.lit("")), BLANKS, "")
+    return reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit("")), BLANKS, F.coalesce("text", F.lit("")))
 
 
 def sha256(value: Column) -> Column:
@@ -24,7 +25,7 @@ def sha256(value: Column) -> Column:
 
 def exact_copies(docs: DataFrame, key: str = "doc_id", salts: int = SALTS,
                  digest: Callable[[Column], Column] = sha256) -> DataFrame:
-    """``docs`` with ``keep_id``, ``group_size`` and ``kept``: one row stays of each content.
+    """``docs`` with ``digest``, ``keep_id``, ``group_size`` and ``kept``: one row stays of each content.
 
     The row with the longest text stays, white space included, and of equally long ones that with
     the smallest ``key`` (an integer; a null one comes last). Rows that repeat a key share its
@@ -36,7 +37,7 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", salts: int = SALTS,
     the parts with each other. The content itself is compared at every step, so texts that only
     share their ``digest`` stay apart.
     """
-    docs = docs.drop("keep_id", "group_size", "kept")
+    docs = docs.drop("digest", "keep_id", "group_size", "kept")
     back = F.bitwise_not(F.col(key))        # turns the order of ids around
     rows = docs.select(digest(content()).alias("digest"), content().alias("content"), (F.spark_partition_id() % salts).alias("salt"),
                        F.struct(F.char_length(F.coalesce("text", F.lit(""))).alias("length"), back.alias("back")).alias("best"))
@@ -47,13 +48,13 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", salts: int = SALTS,
                     .where("contents > 1 or n > 1"), "repeated-contents")
 
     _ = own_prefix(docs)
-    same = F.col(f"{_}found") == F.col(f"{_}digest")
+    same = F.col("digest") == F.col(f"{_}digest")
     if not copies.where("contents > 1").isEmpty():
         copies = stored(groups.where("n > 1"), "repeated-contents")
         same &= content() == F.col(f"{_}content")
     copies = copies.select([F.col(name).alias(_ + name) for name in copies.columns])
     alone = F.col(f"{_}n").isNull()
-    return (docs.withColumn(f"{_}found", digest(content())).join(sized(copies), same, "left")
+    return (docs.withColumn("digest", digest(content())).join(sized(copies), same, "left")
             .withColumn("keep_id", F.when(alone, F.col(key)).otherwise(F.bitwise_not(F.col(f"{_}best.back"))))
             .withColumn("group_size", F.coalesce(f"{_}n", F.lit(1)))
-            .withColumn("kept", F.col(key).eqNullSafe(F.col("keep_id"))).select(*docs.columns, "keep_id", "group_size", "kept"))
+            .withColumn("kept", F.col(key).eqNullSafe(F.col("keep_id"))).select(*docs.columns, "digest", "keep_id", "group_size", "kept"))

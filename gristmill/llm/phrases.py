@@ -1,58 +1,146 @@
-"""Phrases whose words keep company, mined by joins of occurrence relations that grow word by word."""
+"""Phrases whose words keep company, mined from occurrence relations that grow word by word."""
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gristmill.llm.storage import sized, stored
+from gristmill.llm.shingles import mixed
+from gristmill.llm.storage import discard, stored
 
 LONGEST = 4         # words in a phrase
 SUPPORT = 30        # occurrences that a phrase needs
 COVERED = 80        # percent of a phrase's count that a longer phrase around it needs to replace it
 TOP = 2_000         # phrases per language
 
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-BREAKS = ".,;:!?\n\v\f\r"      # no phrase goes beyond them
-
-
-def pieces(docs: DataFrame) -> DataFrame:
-    """``(piece, lang, words, times)``: the different stretches of text between breaks, numbered.
-
-    Equal stretches of a language are kept once, with the number of times they occur, so copied
-    documents and common lines weigh no more than others from here on.
+BLOCK_CHARS = 4_000_000     # text that is turned into occurrences at a time; a longer text is a block of its own
+SLOTS = 27                  # a filter of frequent phrases has 2 ** SLOTS bits, 16 MB
+
+BREAK = b"\n"       # stands between the pieces that phrases can't cross
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + 9 * BREAK)
+# Occurrences travel as packed 32- and 64-bit integers, a block in each row.
+_RELATION = "places binary, words binary, starts binary, hash array<bigint>, n array<bigint>"
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts in one language: the occurrences of all words, and the words with their counts."""
+    def block(lang: str, texts: list[str]) -> pa.RecordBatch:
+        plain = "\n".join(["", *texts]).encode().translate(_PLAIN).replace(BREAK, b" " + BREAK + b" ")
+        tokens = pc.split_pattern(pa.array([plain], pa.large_binary()), pattern=b" ").values
+        tokens = tokens.filter(pc.not_equal(tokens, b"")).dictionary_encode()
+        codes, names = tokens.indices.to_numpy(), tokens.dictionary
+        places = np.flatnonzero(codes)      # a break comes first, so its code is 0
+        seed = xxhash.xxh32_intdigest(lang)
+        ids = np.array([xxhash.xxh3_64_intdigest(name, seed) for name in names.to_pylist()], np.uint64).view(np.int64)
+        at = places.astype(np.int32).tobytes()
+        return _row(places=at, words=ids[codes[places]].tobytes(), starts=at, hash=ids[1:], n=np.bincount(codes)[1:],
+                    lang=lang, phrase=names[1:].cast(pa.string()))
+
+    waiting: dict[str, list[str]] = {}
+    sizes: Counter[str] = Counter()
+    for batch in batches:
+        for lang, text in zip(*batch.columns, strict=True):
+            lang, text = lang.as_py(), text.as_py()
+            waiting.setdefault(lang, []).append(text)
+            sizes[lang] += len(text)
+            if sizes[lang] >= BLOCK_CHARS:
+                yield block(lang, waiting.pop(lang))
+                del sizes[lang]
+    yield from (block(lang, texts) for lang, texts in waiting.items())
+
+
+def _row(**values) -> pa.RecordBatch:
+    """A batch of one row, with arrays as lists."""
+    return pa.RecordBatch.from_pydict({
+        name: pa.array([value]) if isinstance(value, (str, bytes)) else pa.ListArray.from_arrays([0, len(value)], pa.array(value))
+        for name, value in values.items()})
+
+
+def _hashes(words: np.ndarray) -> np.ndarray:
+    """A hash per row of word ids; that of a single word is its id."""
+    return reduce(lambda done, word: mixed(done) + word, words.view(np.uint64).T)
+
+
+def _extended(size: int, frequent: Broadcast):
+    """The occurrences of ``size`` words that begin with a frequent phrase, and how often a block has each.
+
+    Words of a piece stand in consecutive places, and a break takes a place of its own. Phrases and
+    words are both in order of their places, so the word at the next place is found by merging them.
     """
-    plain = F.translate(F.coalesce("text", F.lit("")), CAPITALS + "\t" + BREAKS, CAPITALS.lower() + " " + "\n" * len(BREAKS))
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.explode(F.split(plain, "\n")).alias("text"))
-    return (texts.where(F.trim("text") != "").groupBy("lang", "text").agg(F.count(F.lit(1)).alias("times"))
-            .select(F.monotonically_increasing_id().alias("piece"), "lang", F.array_remove(F.split("text", " "), "").alias("words"), "times"))
-
-
-def frequent_phrases(pieces: DataFrame, longest: int = LONGEST, support: int = SUPPORT) -> list[DataFrame]:
-    """Per length from one word on, ``(lang, phrase, n)`` of the phrases with ``support`` occurrences.
-
-    An occurrence is ``(piece, at, phrase)``. Those of each length are stored in the order of their
-    pieces. A merge join by piece puts to each the word at the next position, the results are
-    counted by phrase, and a semi-join with the frequent phrases leaves the occurrences that are
-    extended next. Every part of a frequent phrase is frequent, so nothing is missed.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for columns in zip(*(batch.column(name) for name in ("places", "words", "starts")), strict=True):
+                places, words, starts = (np.frombuffer(packed.as_buffer(), kind) for packed, kind in zip(columns, (np.int32, np.int64, np.int32)))
+                phrases = np.searchsorted(places, starts)[:, None] + np.arange(size - 1)
+                phrases = phrases[_held(frequent.value, _hashes(words[phrases]))]
+                # Words outside all frequent phrases can't be part of a longer one.
+                starts, left = places[phrases[:, 0]], np.unique(phrases)
+                places, words = places[left], words[left]
+                last = np.searchsorted(places, starts + size - 1)
+                met = places[np.minimum(last, len(places) - 1)] == starts + size - 1 if len(places) else last > 0
+                starts, last = starts[met], last[met]
+                before, last = _hashes(words[last[:, None] + np.arange(1 - size, 0)]), words[last]
+                codes, hashes = pd.factorize((mixed(before) + last.view(np.uint64)).view(np.int64))
+                parts = np.zeros((2, len(hashes)), np.int64)
+                parts[:, codes] = before.view(np.int64), last
+                yield _row(places=places.tobytes(), words=words.tobytes(), starts=starts.tobytes(), hash=hashes, n=np.bincount(codes, minlength=len(hashes)),
+                           before=parts[0], last=parts[1])
+    return run
+
+
+def _filter(phrases: DataFrame) -> np.ndarray:
+    """Bits that are set for the hashes of ``phrases``; its size does not depend on their number."""
+    slot = F.shiftrightunsigned("hash", 64 - SLOTS)
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    bits = phrases.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    held = np.zeros(1 << SLOTS - 6, np.int64)
+    held[bits.column("at").to_numpy()] = bits.column("bits").to_numpy()
+    return held.view(np.uint64)
+
+
+def _held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slots = hashes >> np.uint64(64 - SLOTS)
+    return bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1) == 1
+
+
+def frequent_phrases(docs: DataFrame, longest: int = LONGEST, support: int = SUPPORT) -> tuple[DataFrame, list[DataFrame]]:
+    """The number of words per language, and per length ``(lang, phrase, n)`` of the frequent phrases.
+
+    The occurrences of each length are stored in the order of their places, block by block. They
+    are extended by a merge join with the words and counted by phrase. A semi-join with the
+    frequent phrases then leaves those that are extended next. It goes through a filter of fixed
+    size, which can let others pass but loses none, and the next count drops what it let pass.
+    Phrases are told apart by 64-bit hashes.
     """
-    def counted(occurrences: DataFrame, size: int) -> DataFrame:
-        return stored(occurrences.groupBy("lang", "phrase").agg(F.sum("times").alias("n")).where(F.col("n") >= support), f"phrases-of-{size}")
-
-    single = pieces.select("piece", "lang", "times", F.posexplode("words").alias("at", "phrase"))
-    found = [counted(single, 1)]
-    known = sized(found[0].select("lang", F.col("phrase").alias("next")))
-    kept = single.join(sized(found[0]), ["lang", "phrase"], "left_semi")
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").where("text is not null")
+    blocks = stored(texts.mapInArrow(_blocks, f"{_RELATION}, lang string, phrase array<string>"), "occurrences")
+    totals = stored(blocks.groupBy("lang").agg(F.sum(F.octet_length("words") / 8).cast("long").alias("n")), "word-totals")
+    words = stored(blocks.select("lang", F.inline(F.arrays_zip("phrase", "hash", "n"))).groupBy("lang", "phrase", "hash")
+                   .agg(F.sum("n").alias("n")).where(F.col("n") >= support), "phrases")
+    found, context = [words], docs.sparkSession.sparkContext
     for size in range(2, longest + 1):
-        grown = (kept.join(pieces.select("piece", "words"), "piece")
-                 .withColumn("next", F.get("words", F.col("at") + size - 1)).join(known, ["lang", "next"], "left_semi")
-                 .select("piece", "lang", "times", "at", F.concat_ws(" ", "phrase", "next").alias("phrase")))
-        found.append(counted(grown, size))
-        if size < longest:
-            kept = stored(grown.join(sized(found[-1]), ["lang", "phrase"], "left_semi").sortWithinPartitions("piece", "at"), f"occurrences-of-{size}")
-    return found
+        frequent = context.broadcast(_filter(found[-1]))
+        grown = stored(blocks.mapInArrow(_extended(size, frequent), f"{_RELATION}, before array<bigint>, last array<bigint>"), "occurrences")
+        discard(blocks)
+        frequent.destroy()
+        groups = (grown.select(F.inline(F.arrays_zip("hash", "before", "last", "n"))).groupBy("hash", "before", "last")
+                  .agg(F.sum("n").alias("n")).where(F.col("n") >= support))
+        named = (groups.join(found[-1].select("lang", "phrase", F.col("hash").alias("before")), "before")
+                 .join(words.select(F.col("phrase").alias("word"), F.col("hash").alias("last")), "last"))
+        found.append(stored(named.select("lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "hash", "n"), "phrases"))
+        blocks = grown
+    discard(blocks)
+    return totals, [phrases.drop("hash") for phrases in found]
 
 
 def _parts(words: Column, start: Column, size: Column) -> Column:
@@ -93,9 +181,7 @@ def collocations(docs: DataFrame, longest: int = LONGEST, support: int = SUPPORT
     Equal scores are ordered by ``a``, then by phrase. A null language reads ``und``. Null and empty
     texts have no words, and an empty table gives an empty one. Texts are read whole.
     """
-    parts = stored(pieces(docs), "pieces")
-    totals = parts.groupBy("lang").agg(F.sum(F.size("words") * F.col("times")).alias("n"))
-    found = frequent_phrases(parts, longest, support)
+    totals, found = frequent_phrases(docs, longest, support)
     longer = reduce(DataFrame.unionByName, found[1:])
     best = (_scored(found[0].unionByName(longer), longer).join(_covers(longer), ["lang", "phrase"], "left")
             .where(F.col("most").isNull() | (100 * F.col("most") < covered * F.col("a"))))

@@ -135,7 +135,7 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Documents that are equal but for white space: ``doc_id, keep_id, group_size, kept, text_sha256``."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     return exact_copies.exact_copies(docs).select(
-        "doc_id", "keep_id", "group_size", "kept", F.sha2(exact_copies.content().cast("binary"), 256).alias("text_sha256"))
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 EXACT_DUPLICATES_SQL = r"""

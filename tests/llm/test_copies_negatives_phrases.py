@@ -37,8 +37,8 @@ def test_exact_copies(spark, digest):
         keep = None if min(group)[1] == math.inf else min(group)[1]
         expected[doc_id, keep, len(group), doc_id == keep] += 1
     found = exact_copies.exact_copies(spark.createDataFrame(rows, DOCS).repartition(5), digest=digest)
-    assert found.columns == ["doc_id", "text", "n", "_digest", "keep_id", "group_size", "kept"]
-    assert Counter(tuple(r)[:1] + tuple(r)[4:] for r in found.collect()) == expected
+    assert found.columns == ["doc_id", "text", "n", "_digest", "digest", "keep_id", "group_size", "kept"]
+    assert Counter(tuple(r)[:1] + tuple(r)[5:] for r in found.collect()) == expected
 
 
 def test_exact_duplicates_match_their_sql(spark, sf0001):
