@@ -72,6 +72,12 @@ def wall_micros(value: ColumnOrName) -> Column:
     return F.unix_date(F.to_date(value)).cast("bigint") * 86_400_000_000 + (seconds * 1_000_000).cast("bigint")
 
 
+def from_wall_micros(micros: ColumnOrName) -> Column:
+    """The timestamp without zone that lies so many microseconds after 1970, the reverse of :func:`wall_micros`."""
+    seconds = (_col(micros).cast(T.DecimalType(20, 0)) / 1_000_000).cast(T.DecimalType(18, 6))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def to_base_currency(amount: ColumnOrName, rate: ColumnOrName) -> Column:
     """The amount itself when the rate is null, else :func:`money_divide`."""
     return F.when(_col(rate).isNull(), _col(amount).cast(T.DecimalType(19, 4))).otherwise(

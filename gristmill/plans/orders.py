@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from gristmill.functions.scalar import money_divide, trim_blanks
 from gristmill.functions.sqlfuncs import define_inclusive_day_count, define_to_base_currency
+from gristmill.operators.baskets import frequent_pairs
 from gristmill.operators.relational import (filter_between, filter_null, inner_join_staged, primary_key_check,
                                             sort_ascending, sort_bounded, stage_table, top_k, with_staged)
 from gristmill.operators.sales import (base_amount, converted_total_case as total_case,
@@ -386,3 +387,24 @@ b AS (SELECT order_id, currency, order_rate, ship_rate,
       FROM o)
 SELECT *, CAST(base_at_ship - base_at_order AS DECIMAL(20,4)) AS difference FROM b
 """
+
+
+def frequent_product_pairs(spark: SparkSession, root: str, min_share: str = "0.001") -> DataFrame:
+    """Products that are often in the same order, and how much more often than by chance."""
+    lines = load(spark, root, "order_details", "order_id", "product_id")
+    return frequent_pairs(lines, "order_id", "product_id", min_share).select(
+        F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), F.col("both").alias("orders_both"),
+        F.col("n_a").alias("orders_a"), F.col("n_b").alias("orders_b"), "lift")
+
+
+FREQUENT_PRODUCT_PAIRS_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_details),
+total AS (SELECT count(DISTINCT order_id) AS n FROM held),
+counts AS (SELECT product_id, count(*) AS n FROM held GROUP BY 1),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_both
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_both, a.n AS orders_a, b.n AS orders_b,
+       CAST(orders_both AS DOUBLE) * total.n / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN counts a ON a.product_id = product_a JOIN counts b ON b.product_id = product_b, total
+WHERE 1000 * orders_both >= total.n
+"""

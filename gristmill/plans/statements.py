@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill.functions.scalar import null_default, statement_slice, text_length
+from gristmill.functions.sqltext import normalized_statement
 from gristmill.operators.relational import filter_like, lookup_name
 from gristmill.plans.common import load
 
@@ -92,3 +93,24 @@ SELECT trim(regexp_replace(regexp_replace(regexp_replace(text, '\r\n', chr(10),
 FROM statement_texts WHERE text IS NOT NULL
 GROUP BY 1
 """
+
+
+def statement_text_normalized(spark: SparkSession, root: str) -> DataFrame:
+    """Statements grouped by their text without differences in white space and the case of keywords and names.
+
+    String literals keep their case, so statements that look for different values stay apart.
+    """
+    texts = load(spark, root, "statement_texts", "query_id", "text").where(F.col("text").isNotNull())
+    return texts.groupBy(normalized_statement(F.col("text")).alias("normalized_text")).agg(
+        F.count(F.lit(1)).alias("statements"), F.min("query_id").alias("first_query_id"))
+
+
+STATEMENT_TEXT_NORMALIZED_SQL = r"""
+WITH t AS (SELECT query_id, regexp_extract_all(text,
+    '--[^\n]*|/\*(?s:.*?)(?:\*/|\z)|''(?:[^'']|'''')*''?|\[[^\]]*\]?|"[^"]*"?|[^''"\[/-]+|(?s:.)') AS tokens
+           FROM statement_texts WHERE text IS NOT NULL),
+cased AS (SELECT query_id, array_to_string(list_transform(tokens, lambda x: CASE WHEN x[1] = '''' THEN x ELSE lower(x) END), '') AS text FROM t)
+SELECT regexp_replace(regexp_replace(regexp_replace(text, '\r\n', chr(10), 'g'), '[ \t]+', ' ', 'g'), ' (\n|\z)', '\1', 'g') AS normalized_text,
+       count(*) AS statements, min(query_id) AS first_query_id
+FROM cased GROUP BY 1
+"""

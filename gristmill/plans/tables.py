@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gristmill import schemas
+from gristmill.functions.scalar import to_base_currency
 from gristmill.functions.statparse import PARSED_COLUMNS, complete_line, parse_stat_lines
 from gristmill.operators.generate import amplify_table
 from gristmill.operators.keys import identity_keys
@@ -22,7 +23,7 @@ from gristmill.plans.common import load
 from gristmill.session import work_path
 from gristmill.sources.catalog import create_table, insert_select
 from gristmill.sources.layout import clustered_copy, path_exists
-from gristmill.sources.loads import (append_keyed_batches, committed_batches, load_new_rows, validate,
+from gristmill.sources.loads import (append_keyed_batches, committed_batches, load_new_rows, publish, published, validate,
                                      write_partitions)
 from gristmill.sources.tables import read_checked, table_path, table_space
 
@@ -235,3 +236,48 @@ def query_stats_upsert(spark: SparkSession, root: str, target: str | None = None
     for i in range(0, len(days), days_per_merge):
         merge_run_batches(spark, raw, target, batch_of, days[i:i + days_per_merge])
     return read_merged_stats(spark, target)
+
+
+LINE_FACTS = ["detail_id", "order_id", "line_no", "product_id", "qty", "unit_price", "line_total", "order_day", "customer_id",
+              "territory_id", "rate_id", "currency", "line_total_base"]
+
+
+def build_order_lines(spark: SparkSession, root: str, target: str) -> None:
+    """Build the order-line table at ``target``: one row per line with its order, customer and currency.
+
+    Lines without an order are set aside in the orphan table. Both tables are partitions of one
+    write, so they are computed once and replaced together. Re-sent copies of a line are combined
+    before the shuffle.
+    """
+    lines = load(spark, root, "order_details").dropDuplicates(["detail_id"])
+    headers = load(spark, root, "order_headers", "order_id", "order_date", "customer_id", "territory_id", "rate_id")
+    rates = load(spark, root, "currency_rates", "rate_id", "to_code", "average_rate")
+    orders = headers.join(rates, "rate_id", "left").withColumn("has_order", F.lit(True))
+    publish(lines.join(orders, "order_id", "left").select(
+        *lines.columns, F.to_date("order_date").alias("order_day"), "customer_id", "territory_id", "rate_id",
+        F.col("to_code").alias("currency"), to_base_currency("line_total", "average_rate").alias("line_total_base"),
+        F.when(F.col("has_order"), "lines").otherwise("orphans").alias("part")), target, ["part"])
+
+
+def order_lines(spark: SparkSession, target: str) -> tuple[DataFrame, DataFrame]:
+    """The order-line table and the orphan table of the same build."""
+    rows = published(spark, target)
+    return rows.where("part = 'lines'").select(*LINE_FACTS), rows.where("part = 'orphans'").select(*schemas.ORDER_DETAILS.fieldNames())
+
+
+def order_line_facts_build(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Build the order-line table that sales reports read, and return it."""
+    target = target or work_path(spark, "order_line_facts", fresh=True)
+    build_order_lines(spark, root, target)
+    return order_lines(spark, target)[0]
+
+
+ORDER_LINE_FACTS_SQL = """
+SELECT d.detail_id, d.order_id, d.line_no, d.product_id, d.qty, d.unit_price, d.line_total, CAST(h.order_date AS DATE) AS order_day,
+       h.customer_id, h.territory_id, h.rate_id, r.to_code AS currency,
+       CASE WHEN r.average_rate IS NULL THEN d.line_total ELSE CAST(CAST(
+           (CAST(d.line_total * 10000 AS HUGEINT) * 10000) // CAST(r.average_rate * 10000 AS HUGEINT)
+           AS DECIMAL(30,0)) * 0.0001 AS DECIMAL(19,4)) END AS line_total_base
+FROM (SELECT DISTINCT * FROM order_details) d JOIN order_headers h ON h.order_id = d.order_id
+LEFT JOIN currency_rates r ON r.rate_id = h.rate_id
+"""

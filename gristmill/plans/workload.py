@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristmill.functions.scalar import integer_divide, wall_micros
+from gristmill.functions.scalar import integer_divide, statement_slice, wall_micros
 from gristmill.functions.statparse import parse_stat_lines
+from gristmill.functions.sqltext import statement_template
+from gristmill.operators.intervals import peak_by_hour
 from gristmill.operators.relational import outer_apply, primary_key_check, top_k
 from gristmill.operators.sequence import grant_status_labels as label_runs, last_by
 from gristmill.operators.workload import (compare_runs, compare_totals, normalized_hint, query_stats_report as report,
@@ -536,3 +538,42 @@ def grant_status_summary(spark: SparkSession, root: str, max_flips: int = 4) ->
         runs_in(seq.UNADJUSTED).alias("unadjusted_runs"),
         runs_in(seq.FEEDBACK_DISABLED).alias("disabled_runs"),
         F.min(F.when(state == seq.FEEDBACK_DISABLED, F.col("ts"))).alias("disabled_from"))
+
+
+def peak_grant_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per clock hour, the most memory granted to runs at the same moment, and the most runs at one."""
+    held = runs(spark, root, "ts", "elapsed_us", "granted_kb")
+    return peak_by_hour(held, "ts", "elapsed_us", "granted_kb").select(
+        "hour_start", F.col("peak").alias("peak_kb"), "peak_at", F.col("most").alias("peak_runs"))
+
+
+PEAK_GRANT_BY_HOUR_SQL = f"""
+WITH {_RUNS},
+held AS (SELECT ts, ts + to_microseconds(elapsed_us) AS ended, granted_kb FROM runs WHERE elapsed_us > 0 AND granted_kb > 0),
+changes AS (
+    SELECT ts AS instant, granted_kb AS kb, 1 AS n FROM held
+    UNION ALL SELECT ended, -granted_kb, -1 FROM held
+    UNION ALL SELECT unnest(generate_series(date_trunc('hour', ts) + INTERVAL 1 HOUR, ended - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)), 0, 0
+              FROM held),
+instants AS (SELECT instant, sum(kb) AS kb, sum(n) AS n FROM changes GROUP BY instant),
+loads AS (SELECT instant, sum(kb) OVER (ORDER BY instant) AS kb, sum(n) OVER (ORDER BY instant) AS n FROM instants)
+SELECT date_trunc('hour', instant) AS hour_start, CAST(max(kb) AS BIGINT) AS peak_kb, first(instant ORDER BY kb DESC, instant) AS peak_at,
+       CAST(max(n) AS BIGINT) AS peak_runs
+FROM loads GROUP BY 1 HAVING max(n) > 0
+"""
+
+
+def statement_family_costs(spark: SparkSession, root: str) -> DataFrame:
+    """Run cost of statements that differ only in their literal values, as one row per template.
+
+    Runs without a text share a row with a null template. Runs are summed per statement before the
+    texts are joined, so a statement with very many runs is one row by then.
+    """
+    costs = ["elapsed_us", "cpu_us", "logical_reads"]
+    per_statement = runs(spark, root, "query_id", "spilled", *costs).groupBy("query_id").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if("spilled").alias("spills"), *[F.sum(c).alias(c) for c in costs])
+    texts = load(spark, root, "statement_texts", "query_id", "text", "start_offset", "end_offset").select(
+        "query_id", statement_template(statement_slice("text", "start_offset", "end_offset")).alias("template"))
+    return per_statement.join(texts, "query_id", "left").groupBy("template").agg(
+        F.min("query_id").alias("first_query_id"), F.count(F.lit(1)).alias("statements"),
+        *[F.sum(c).alias(c) for c in ("runs", "spills", *costs)])

@@ -11,6 +11,7 @@ partition overwrite, redoing it replaces identical files instead of adding copie
 from __future__ import annotations
 
 import os
+import uuid
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,3 +127,22 @@ def load_new_rows(source: DataFrame, target: str, mark_col: str, schema: T.Struc
     write_partitions(typed.where(F.col(mark_col) <= ntz_literal(stats["hi"])).withColumn("batch", F.lit(number)), target, ["batch"])
     _record_batch(spark, target, stats["hi"], None, "timestamp_ntz")
     return int(stats["n"])
+
+
+def publish(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the table at ``target`` by ``df``, all partitions at once.
+
+    The rows go to a folder of their own, which becomes the current one when its name is recorded.
+    Readers see all of the old rows or all of the new ones, also after a stop half-way, and a reader
+    that has begun with the old ones can finish: earlier folders stay.
+    """
+    number = _last_committed(df.sparkSession, target)[2]
+    folder = f"build-{number}-{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy(*partition_by).parquet(os.path.join(target, folder))
+    _record_batch(df.sparkSession, target, folder, number, "string")
+
+
+def published(spark: SparkSession, target: str) -> DataFrame:
+    """The rows that :func:`publish` wrote last."""
+    last = committed_batches(spark, target).agg(F.max_by("mark", "last_key")).first()[0]
+    return spark.read.parquet(os.path.join(target, last))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from gristmill.plans import orders, sales, statements, workload
+from gristmill.plans import orders, sales, statements, tables, workload
 from tests.oracle import assert_same
 
 # (job, result SQL, whether the row order is part of the result)
@@ -56,6 +56,10 @@ CASES = {
     "order_fx_difference": (orders.order_fx_difference, orders.ORDER_FX_DIFFERENCE_SQL, False),
     "object_stats_report": (workload.object_stats_report, workload.OBJECT_STATS_REPORT_SQL, False),
     "daily_totals_by_level": (workload.daily_totals_by_level, workload.DAILY_TOTALS_BY_LEVEL_SQL, False),
+    "peak_grant_by_hour": (workload.peak_grant_by_hour, workload.PEAK_GRANT_BY_HOUR_SQL, False),
+    "statement_text_normalized": (statements.statement_text_normalized, statements.STATEMENT_TEXT_NORMALIZED_SQL, False),
+    "frequent_product_pairs": (orders.frequent_product_pairs, orders.FREQUENT_PRODUCT_PAIRS_SQL, False),
+    "order_line_facts_build": (tables.order_line_facts_build, tables.ORDER_LINE_FACTS_SQL, False),
     "table_reads_by_level": (workload.table_reads_by_level, workload.TABLE_READS_BY_LEVEL_SQL, False),
 }
 
