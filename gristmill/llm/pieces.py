@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 SPACE = "▁"            # how pieces write a space
-CACHED_WORDS = 700_000      # words whose ids a worker remembers, some 150 MB
+CACHED_WORDS = 200_000      # words whose ids a worker remembers, some 45 MB
 CHUNK = 1_000_000           # characters of a text that are encoded at a time
 
 _UNITS = regex.compile(r" +[^ ]*+")
@@ -83,22 +83,29 @@ def _opened(df: DataFrame, model: str) -> str:
     return model.rsplit("/", 1)[-1]
 
 
-def encode(docs: DataFrame, model: str) -> DataFrame:
+def encode(docs: DataFrame, model: str, decoded: str | None = None) -> DataFrame:
     """``docs`` with ``ids``, the piece ids of ``text``, as the library gives them for whole texts.
 
+    With ``decoded``, a column of that name holds the text that the ids stand for. It is decoded by
+    the workers that encode, so each model and its known words are in memory once per core.
     ``model`` is the path of a SentencePiece model file. A null text has null ids, an empty one
-    none. A column of ``docs`` named ``ids`` is replaced.
+    none. Columns of ``docs`` named as the added ones are replaced.
     """
-    docs, name = docs.drop("ids"), _opened(docs, model)
-    schema = StructType([*docs.schema.fields]).add("ids", ArrayType(IntegerType()))
+    name, added = _opened(docs, model), [("ids", ArrayType(IntegerType()))] + [(decoded, StringType())] * (decoded is not None)
+    docs = docs.drop(*[column for column, _ in added])
+    schema = StructType([*docs.schema.fields])
+    for column, kind in added:
+        schema.add(column, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(SparkFiles.get(name))
         for batch in batches:
             for part in _few(batch):
-                texts = part.column("text").to_pylist()
-                ids = [None if text is None else encoder.encode(text) for text in texts]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.list_(pa.int32()))], names=[*part.schema.names, "ids"])
+                ids = [None if text is None else encoder.encode(text) for text in part.column("text").to_pylist()]
+                new = [pa.array(ids, pa.list_(pa.int32()))]
+                if decoded is not None:
+                    new.append(pa.array([None if found is None else encoder.decode(found) for found in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], names=schema.names)
 
     return docs.mapInArrow(run, schema)
 

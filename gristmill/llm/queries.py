@@ -65,9 +65,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document: ``doc_id, n_pieces, ids, same``; ``same`` if they decode to the text."""
-    model = piece_model()
     docs = table(spark, root, "documents").select("doc_id", "text")
-    return pieces.decode(pieces.encode(docs, model), model).select(
+    return pieces.encode(docs, piece_model(), "decoded").select(
         "doc_id", F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_pieces"), "ids",
         F.col("decoded").eqNullSafe(F.col("text")).alias("same"))
 
