@@ -23,13 +23,14 @@ SUPPORT = 30        # occurrences that a phrase needs
 COVERED = 80        # percent of a phrase's count that a longer phrase around it needs to replace it
 TOP = 2_000         # phrases per language
 
-BLOCK_CHARS = 4_000_000     # text that is turned into occurrences at a time; a longer text is a block of its own
+BLOCK_CHARS = 1_000_000     # text that is turned into occurrences at a time; a longer text is a block of its own
 SLOTS = 27                  # a filter of frequent phrases has 2 ** SLOTS bits, 16 MB
 
 BREAK = b"\n"       # stands between the pieces that phrases can't cross
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + 9 * BREAK)
-# Occurrences travel as packed 32- and 64-bit integers, a block in each row.
-_RELATION = "places binary, words binary, starts binary, hash array<bigint>, n array<bigint>"
+# The occurrences of a block are packed: per place the number of its word, or 0 at a break, per number
+# the word's 64-bit id, and the places at which phrases start, in order.
+_RELATION = "words binary, ids binary, starts binary, hash array<bigint>, n array<bigint>"
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,13 +39,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain = "\n".join(["", *texts]).encode().translate(_PLAIN).replace(BREAK, b" " + BREAK + b" ")
         tokens = pc.split_pattern(pa.array([plain], pa.large_binary()), pattern=b" ").values
         tokens = tokens.filter(pc.not_equal(tokens, b"")).dictionary_encode()
-        codes, names = tokens.indices.to_numpy(), tokens.dictionary
-        places = np.flatnonzero(codes)      # a break comes first, so its code is 0
+        words, names = tokens.indices.to_numpy(), tokens.dictionary         # a break comes first, so its number is 0
         seed = xxhash.xxh32_intdigest(lang)
         ids = np.array([xxhash.xxh3_64_intdigest(name, seed) for name in names.to_pylist()], np.uint64).view(np.int64)
-        at = places.astype(np.int32).tobytes()
-        return _row(places=at, words=ids[codes[places]].tobytes(), starts=at, hash=ids[1:], n=np.bincount(codes)[1:],
-                    lang=lang, phrase=names[1:].cast(pa.string()))
+        return _row(words=words.tobytes(), ids=ids.tobytes(), starts=np.flatnonzero(words).astype(np.int32).tobytes(),
+                    hash=ids[1:], n=np.bincount(words)[1:], lang=lang, phrase=names[1:].cast(pa.string()))
 
     waiting: dict[str, list[str]] = {}
     sizes: Counter[str] = Counter()
@@ -66,38 +65,40 @@ def _row(**values) -> pa.RecordBatch:
         for name, value in values.items()})
 
 
-def _hashes(words: np.ndarray) -> np.ndarray:
-    """A hash per row of word ids; that of a single word is its id."""
-    return reduce(lambda done, word: mixed(done) + word, words.view(np.uint64).T)
-
-
 def _extended(size: int, frequent: Broadcast):
     """The occurrences of ``size`` words that begin with a frequent phrase, and how often a block has each.
 
     Words of a piece stand in consecutive places, and a break takes a place of its own. Phrases and
-    words are both in order of their places, so the word at the next place is found by merging them.
+    words are both in order of their places, so joining a phrase with the word after it is a merge.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for columns in zip(*(batch.column(name) for name in ("places", "words", "starts")), strict=True):
-                places, words, starts = (np.frombuffer(packed.as_buffer(), kind) for packed, kind in zip(columns, (np.int32, np.int64, np.int32)))
-                phrases = np.searchsorted(places, starts)[:, None] + np.arange(size - 1)
-                phrases = phrases[_held(frequent.value, _hashes(words[phrases]))]
-                # Words outside all frequent phrases can't be part of a longer one.
-                starts, left = places[phrases[:, 0]], np.unique(phrases)
-                places, words = places[left], words[left]
-                last = np.searchsorted(places, starts + size - 1)
-                met = places[np.minimum(last, len(places) - 1)] == starts + size - 1 if len(places) else last > 0
-                starts, last = starts[met], last[met]
-                before, last = _hashes(words[last[:, None] + np.arange(1 - size, 0)]), words[last]
+            for columns in zip(*(batch.column(name) for name in ("words", "ids", "starts")), strict=True):
+                words, ids, starts = (np.frombuffer(packed.as_buffer(), kind) for packed, kind in zip(columns, (np.int32, np.int64, np.int32)))
+                before = _hashes(size - 1, words, ids, starts)
+                kept = _held(frequent.value, before)
+                starts, before = starts[kept], before[kept]
+                # Words outside all frequent phrases can't be part of a longer one, so they count as breaks.
+                left = np.zeros(len(words) + 1, np.int32)
+                for at in range(size - 1):
+                    left[starts + at] = words[starts + at]
+                met = left[starts + size - 1] > 0
+                starts, before = starts[met], before[met]
+                last = ids[left[starts + size - 1]]
                 codes, hashes = pd.factorize((mixed(before) + last.view(np.uint64)).view(np.int64))
                 parts = np.zeros((2, len(hashes)), np.int64)
                 parts[:, codes] = before.view(np.int64), last
-                yield _row(places=places.tobytes(), words=words.tobytes(), starts=starts.tobytes(), hash=hashes, n=np.bincount(codes, minlength=len(hashes)),
-                           before=parts[0], last=parts[1])
+                yield _row(words=left[:-1].tobytes(), ids=ids.tobytes(), starts=starts.tobytes(), hash=hashes,
+                           n=np.bincount(codes, minlength=len(hashes)), before=parts[0], last=parts[1])
     return run
 
 
+def _hashes(size: int, words: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The hashes of the phrases of ``size`` words at ``starts``; that of a single word is its id."""
+    parts = (ids[words[starts + at]].view(np.uint64) for at in range(size))
+    return reduce(lambda done, word: mixed(done) + word, parts)
+
+
 def _filter(phrases: DataFrame) -> np.ndarray:
     """Bits that are set for the hashes of ``phrases``; its size does not depend on their number."""
     slot = F.shiftrightunsigned("hash", 64 - SLOTS)
@@ -124,7 +125,7 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, support: int = SUP
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").where("text is not null")
     blocks = stored(texts.mapInArrow(_blocks, f"{_RELATION}, lang string, phrase array<string>"), "occurrences")
-    totals = stored(blocks.groupBy("lang").agg(F.sum(F.octet_length("words") / 8).cast("long").alias("n")), "word-totals")
+    totals = stored(blocks.groupBy("lang").agg(F.sum(F.octet_length("starts") / 4).cast("long").alias("n")), "word-totals")
     words = stored(blocks.select("lang", F.inline(F.arrays_zip("phrase", "hash", "n"))).groupBy("lang", "phrase", "hash")
                    .agg(F.sum("n").alias("n")).where(F.col("n") >= support), "phrases")
     found, context = [words], docs.sparkSession.sparkContext
