@@ -30,20 +30,23 @@ BREAK = b"\n"       # stands between the pieces that phrases can't cross
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + 9 * BREAK)
 # The occurrences of a block are packed: per place the number of its word, or 0 at a break, per number
 # the word's 64-bit id, and the places at which phrases start, in order.
-_RELATION = "words binary, ids binary, starts binary, hash array<bigint>, n array<bigint>"
+# Below them, in rows of their own, come the phrases of the block and how often it has each.
+_WORDS = "lang string, words binary, ids binary, starts binary, phrase string, hash bigint, n bigint"
+_PHRASES = "words binary, ids binary, starts binary, before bigint, last bigint, hash bigint, n bigint"
+_KINDS = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64()}
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of texts in one language: the occurrences of all words, and the words with their counts."""
-    def block(lang: str, texts: list[str]) -> pa.RecordBatch:
+    def block(lang: str, texts: list[str]) -> Iterator[pa.RecordBatch]:
         plain = "\n".join(["", *texts]).encode().translate(_PLAIN).replace(BREAK, b" " + BREAK + b" ")
         tokens = pc.split_pattern(pa.array([plain], pa.large_binary()), pattern=b" ").values
         tokens = tokens.filter(pc.not_equal(tokens, b"")).dictionary_encode()
         words, names = tokens.indices.to_numpy(), tokens.dictionary         # a break comes first, so its number is 0
         seed = xxhash.xxh32_intdigest(lang)
         ids = np.array([xxhash.xxh3_64_intdigest(name, seed) for name in names.to_pylist()], np.uint64).view(np.int64)
-        return _row(words=words.tobytes(), ids=ids.tobytes(), starts=np.flatnonzero(words).astype(np.int32).tobytes(),
-                    hash=ids[1:], n=np.bincount(words)[1:], lang=lang, phrase=names[1:].cast(pa.string()))
+        yield _rows(_WORDS, lang=[lang], words=[words.tobytes()], ids=[ids.tobytes()], starts=[np.flatnonzero(words).astype(np.int32).tobytes()])
+        yield _rows(_WORDS, lang=[lang] * len(ids[1:]), phrase=names[1:].cast(pa.string()), hash=ids[1:], n=np.bincount(words)[1:])
 
     waiting: dict[str, list[str]] = {}
     sizes: Counter[str] = Counter()
@@ -53,16 +56,18 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting.setdefault(lang, []).append(text)
             sizes[lang] += len(text)
             if sizes[lang] >= BLOCK_CHARS:
-                yield block(lang, waiting.pop(lang))
+                yield from block(lang, waiting.pop(lang))
                 del sizes[lang]
-    yield from (block(lang, texts) for lang, texts in waiting.items())
+    for lang, texts in waiting.items():
+        yield from block(lang, texts)
 
 
-def _row(**values) -> pa.RecordBatch:
-    """A batch of one row, with arrays as lists."""
-    return pa.RecordBatch.from_pydict({
-        name: pa.array([value]) if isinstance(value, (str, bytes)) else pa.ListArray.from_arrays([0, len(value)], pa.array(value))
-        for name, value in values.items()})
+def _rows(schema: str, **columns) -> pa.RecordBatch:
+    """Rows with the given columns; the others are null."""
+    length = len(next(iter(columns.values())))
+    fields = [field.split(" ") for field in schema.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(columns[name], _KINDS[kind]) if name in columns else pa.nulls(length, _KINDS[kind])
+                                       for name, kind in fields], names=[name for name, _ in fields])
 
 
 def _extended(size: int, frequent: Broadcast):
@@ -88,8 +93,8 @@ def _extended(size: int, frequent: Broadcast):
                 codes, hashes = pd.factorize((mixed(before) + last.view(np.uint64)).view(np.int64))
                 parts = np.zeros((2, len(hashes)), np.int64)
                 parts[:, codes] = before.view(np.int64), last
-                yield _row(words=left[:-1].tobytes(), ids=ids.tobytes(), starts=starts.tobytes(), hash=hashes,
-                           n=np.bincount(codes, minlength=len(hashes)), before=parts[0], last=parts[1])
+                yield _rows(_PHRASES, words=[left[:-1].tobytes()], ids=[ids.tobytes()], starts=[starts.tobytes()])
+                yield _rows(_PHRASES, hash=hashes, n=np.bincount(codes, minlength=len(hashes)), before=parts[0], last=parts[1])
     return run
 
 
@@ -124,17 +129,18 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, support: int = SUP
     Phrases are told apart by 64-bit hashes.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").where("text is not null")
-    blocks = stored(texts.mapInArrow(_blocks, f"{_RELATION}, lang string, phrase array<string>"), "occurrences")
-    totals = stored(blocks.groupBy("lang").agg(F.sum(F.octet_length("starts") / 4).cast("long").alias("n")), "word-totals")
-    words = stored(blocks.select("lang", F.inline(F.arrays_zip("phrase", "hash", "n"))).groupBy("lang", "phrase", "hash")
+    blocks = stored(texts.mapInArrow(_blocks, _WORDS), "occurrences")
+    totals = stored(blocks.where("words is not null").groupBy("lang").agg(F.sum(F.octet_length("starts") / 4).cast("long").alias("n")), "word-totals")
+    words = stored(blocks.where("hash is not null").groupBy("lang", "phrase", "hash")
                    .agg(F.sum("n").alias("n")).where(F.col("n") >= support), "phrases")
     found, context = [words], docs.sparkSession.sparkContext
     for size in range(2, longest + 1):
         frequent = context.broadcast(_filter(found[-1]))
-        grown = stored(blocks.mapInArrow(_extended(size, frequent), f"{_RELATION}, before array<bigint>, last array<bigint>"), "occurrences")
+        grown = stored(blocks.where("words is not null").select("words", "ids", "starts")
+                       .mapInArrow(_extended(size, frequent), _PHRASES), "occurrences")
         discard(blocks)
         frequent.destroy()
-        groups = (grown.select(F.inline(F.arrays_zip("hash", "before", "last", "n"))).groupBy("hash", "before", "last")
+        groups = (grown.where("hash is not null").groupBy("hash", "before", "last")
                   .agg(F.sum("n").alias("n")).where(F.col("n") >= support))
         named = (groups.join(found[-1].select("lang", "phrase", F.col("hash").alias("before")), "before")
                  .join(words.select(F.col("phrase").alias("word"), F.col("hash").alias("last")), "last"))
