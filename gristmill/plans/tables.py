@@ -22,7 +22,7 @@ from gristmill.operators.workload import STATS_COLUMNS, cumulative_stats, merge_
 from gristmill.plans.common import load
 from gristmill.session import work_path
 from gristmill.sources.catalog import create_table, insert_select
-from gristmill.sources.layout import clustered_copy, path_exists
+from gristmill.sources.layout import clustered_copy
 from gristmill.sources.loads import (append_keyed_batches, committed_batches, load_new_rows, publish, published, validate,
                                      write_partitions)
 from gristmill.sources.tables import read_checked, table_path, table_space
@@ -184,26 +184,20 @@ def merge_run_batches(spark: SparkSession, runs: DataFrame, target: str, batch_o
     The batches' runs not yet counted (their exec_id is in no committed merge) are staged
     once, de-duplicated, as the partition of the new statistics version in the staged-runs
     table, and the new version is computed from them. A copy arriving in a later batch, or a
-    batch merged twice, therefore changes nothing. The batches are recorded only after both
-    writes committed; a rerun after a stop rewrites the same partition and version.
+    batch merged twice, therefore changes nothing, while runs that have arrived since their batch
+    was merged are added. The batches are recorded only after both writes committed; a rerun
+    after a stop rewrites the same partition and version.
     """
-    batches = sorted(batches)
     manifest = committed_batches(spark, target)
-    done = set()
-    version = 0
-    if manifest is not None:
-        for row in manifest.collect():
-            done.add(row["mark"])
-            version = max(version, row["last_key"])
-    todo = [b for b in batches if b not in done]
-    if not todo:
-        return
-    new_version = version + 1
+    version = 0 if manifest is None else manifest.agg(F.max("last_key")).first()[0]
     staged_path = os.path.join(target, "staged_runs")
-    batch_runs = runs.where(batch_of.isin(todo))
-    if version and path_exists(spark, staged_path):
+    batch_runs = runs.where(batch_of.isin(list(batches)))
+    if version:
         seen = spark.read.parquet(staged_path).where(F.col("version") <= version).select("exec_id")
         batch_runs = batch_runs.join(seen, on="exec_id", how="left_anti")
+        if batch_runs.isEmpty():
+            return
+    new_version = version + 1
     write_partitions(batch_runs.dropDuplicates(["exec_id"]).withColumn("version", F.lit(new_version)),
                      staged_path, ["version"])
     new_runs = spark.read.parquet(staged_path).where(F.col("version") == new_version)
@@ -212,9 +206,8 @@ def merge_run_batches(spark: SparkSession, runs: DataFrame, target: str, batch_o
         current = spark.read.parquet(os.path.join(target, "stats", f"v={version}"))
         new_stats = merge_stats(current, new_stats)
     new_stats.write.mode("overwrite").parquet(os.path.join(target, "stats", f"v={new_version}"))
-    rows = [(b, new_version) for b in todo]
-    spark.createDataFrame(rows, "mark date, last_key bigint").coalesce(1).write.mode("append") \
-        .parquet(os.path.join(target, "_batches"))
+    spark.createDataFrame([(b, new_version) for b in sorted(batches)], "mark date, last_key bigint").coalesce(1) \
+        .write.mode("append").parquet(os.path.join(target, "_batches"))
 
 
 def read_merged_stats(spark: SparkSession, target: str) -> DataFrame:
@@ -227,12 +220,15 @@ def query_stats_upsert(spark: SparkSession, root: str, target: str | None = None
                        days_per_merge: int = 61) -> DataFrame:
     """Split the run log into daily batches by collection date and merge them, in date order,
     into the cumulative per-statement statistics table (``days_per_merge`` daily batches per
-    merge pass); returns the table after the last merge."""
+    merge pass); returns the table after the last merge. A later call goes on from the last merged
+    day, which may have grown since."""
     target = target or work_path(spark, "query_stats", fresh=True)
     raw = load(spark, root, "exec_runs", "exec_id", "query_id", "ts", "collected_at", "granted_kb",
                "used_kb", "elapsed_us")
     batch_of = F.to_date("collected_at")
-    days = [r[0] for r in raw.select(batch_of.alias("d")).distinct().orderBy("d").collect()]
+    merged = committed_batches(spark, target)
+    new = raw if merged is None else raw.where(batch_of >= F.lit(merged.agg(F.max("mark")).first()[0]))
+    days = [r[0] for r in new.select(batch_of.alias("d")).distinct().orderBy("d").collect()]
     for i in range(0, len(days), days_per_merge):
         merge_run_batches(spark, raw, target, batch_of, days[i:i + days_per_merge])
     return read_merged_stats(spark, target)

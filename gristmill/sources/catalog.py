@@ -44,11 +44,11 @@ def insert_select(df: DataFrame, table: str, columns: Sequence[str] | None = Non
     names = list(columns) if columns else [f.name for f in target.fields]
     if len(names) != len(df.columns):
         raise ValueError(f"{len(df.columns)} values for {len(names)} columns of {table}")
-    by_name = dict(zip(names, df.columns))
+    by_name = {name: F.col("`" + given.replace("`", "``") + "`") for name, given in zip(names, df.columns)}
     select = []
     for field in target.fields:
         if field.name in by_name:
-            select.append(F.col(by_name[field.name]).cast(field.dataType).alias(field.name))
+            select.append(by_name[field.name].cast(field.dataType).alias(field.name))
         else:
             select.append(F.lit(None).cast(field.dataType).alias(field.name))
     df.select(*select).write.insertInto(table, overwrite=overwrite)

@@ -54,9 +54,12 @@ def committed_batches(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def _record_batch(spark: SparkSession, target: str, mark, last_key: int | None, mark_type: str) -> None:
-    schema = f"mark {mark_type}, last_key bigint"
-    spark.createDataFrame([(mark, last_key)], schema).coalesce(1).write.mode("append") \
-        .parquet(_manifest_path(target))
+    _record(spark.createDataFrame([(mark, last_key)], f"mark {mark_type}, last_key bigint"), target)
+
+
+def _record(batches: DataFrame, target: str) -> None:
+    """Record ``batches(mark, last_key)`` as committed, all in one file."""
+    batches.select("mark", "last_key").coalesce(1).write.mode("append").parquet(_manifest_path(target))
 
 
 def _last_committed(spark: SparkSession, target: str):
@@ -84,26 +87,27 @@ def append_keyed_batches(source: DataFrame, target: str, batch_of: Column, order
     numbering them with gap-free keys that continue from the last committed key.
 
     Rows are keyed within and across batches by ``order_by`` (which must be unique), so the
-    final table gives each row its 1-based rank over the whole input. Up to ``max_batches``
-    pending batches are written per call, in one job, into a partition numbered after the
-    recorded ones. A batch that was loaded while it was still growing is completed by the next call; returns how many batches were written.
+    final table gives each row its 1-based rank over the whole input. Each batch is a partition and
+    a record of its own. Up to ``max_batches`` pending ones are numbered and written by one job, and
+    recorded together. A batch that was loaded while it was still growing is completed by the next
+    call, as one more batch. Returns how many batches were written.
     """
     spark = source.sparkSession
     mark, last_key, number = _last_committed(spark, target)
     pending = source if mark is None else _not_loaded(source, target, batch_of, F.lit(mark), number, order_by)
     pending = pending.withColumn("_batch", batch_of)
-    days = pending.select("_batch").distinct()
+    days = pending.select("_batch").distinct().orderBy("_batch")
     if max_batches is not None:
-        days = days.orderBy("_batch").limit(max_batches)
-    bounds = days.agg(F.max("_batch").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if not bounds["n"]:
+        days = days.limit(max_batches)
+    days = [row[0] for row in days.collect()]
+    if not days:
         return 0
-    chosen = pending.where(F.col("_batch") <= F.lit(bounds["hi"])).drop("_batch")
-    keyed = identity_keys(chosen, order_by, start=last_key + 1, key=key).withColumn("batch", F.lit(number))
-    write_partitions(keyed, target, ["batch"])
-    new_last = spark.read.parquet(target).where(F.col("batch") == number).agg(F.max(key)).first()[0]
-    _record_batch(spark, target, bounds["hi"], new_last, "date")
-    return int(bounds["n"])
+    keyed = identity_keys(pending.where(F.col("_batch") <= F.lit(days[-1])), order_by, start=last_key + 1, key=key)
+    numbers = spark.createDataFrame([(day, number + i) for i, day in enumerate(days)], "_batch date, batch int")
+    write_partitions(keyed.join(F.broadcast(numbers), "_batch").drop("_batch"), target, ["batch"])
+    written = spark.read.parquet(target).where(F.col("batch").between(number, number + len(days) - 1))
+    _record(written.groupBy("batch").agg(F.max(batch_of).alias("mark"), F.max(key).alias("last_key")), target)
+    return len(days)
 
 
 def load_new_rows(source: DataFrame, target: str, mark_col: str, schema: T.StructType, key: str | None = None) -> int:

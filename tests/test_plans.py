@@ -7,7 +7,10 @@ from collections import Counter
 
 import pytest
 
+from gristmill.operators import sequence
 from gristmill.plans import orders, sales, workload
+from gristmill.plans.common import runs
+from gristmill.sources.layout import bucketed_copy
 from tests.oracle import norm_rows
 
 
@@ -32,9 +35,16 @@ def test_band_filter_and_columns_reach_the_scan(spark, sf001):
 
 
 def test_grant_labels_partition_by_statement_and_bucket(spark, sf001):
-    plan = _plan(workload.grant_status_labels(spark, sf001))
-    assert "hashpartitioning(query_id" in plan and "_bucket" in plan
-    assert "Exchange SinglePartition" not in plan
+    """The log is read in its buckets; only the summaries are dealt out again, by statement."""
+    plans = []
+
+    def query(copy):
+        plans.append(_plan(sequence._labelled(copy, 4, "query_id")))
+        return copy.limit(1)
+
+    rows = sequence.bucket_column(runs(spark, sf001), "query_id", "ts", "auto", 1_000)
+    bucketed_copy(rows, ["query_id", "_bucket"], query)
+    assert "hashpartitioning(query_id" in plans[0] and "Exchange SinglePartition" not in plans[0]
 
 
 SETTINGS = [

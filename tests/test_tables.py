@@ -27,7 +27,7 @@ def test_identity_keys_are_gap_free_rank(spark):
 
 def test_identity_keys_append_is_rank_and_survives_restart(spark, sf001, scratch, monkeypatch):
     target = os.path.join(scratch, "keyed")
-    real_record = loads._record_batch
+    real_record = loads._record
     calls = {"n": 0}
 
     def flaky_record(*args, **kwargs):
@@ -36,10 +36,10 @@ def test_identity_keys_append_is_rank_and_survives_restart(spark, sf001, scratch
             raise RuntimeError("stopped after the data was written")
         return real_record(*args, **kwargs)
 
-    monkeypatch.setattr(loads, "_record_batch", flaky_record)
+    monkeypatch.setattr(loads, "_record", flaky_record)
     with pytest.raises(RuntimeError):
         tables.identity_keys_append(spark, sf001, target=target, max_batches=400)
-    monkeypatch.setattr(loads, "_record_batch", real_record)
+    monkeypatch.setattr(loads, "_record", real_record)
     out = tables.identity_keys_append(spark, sf001, target=target, max_batches=400)
     assert_same(out, """
         SELECT row_number() OVER (ORDER BY loaded_at, sale_id) AS sale_key, sale_id, sale_date, total,
@@ -220,3 +220,40 @@ def test_renamed_column_is_an_error(spark, scratch, sf0001):
     read_table(spark, sf0001, "sale_records").withColumnRenamed("freight", "carriage").write.parquet(f"{scratch}/sale_records.parquet")
     with pytest.raises(ValueError, match="missing column freight"):
         read_table(spark, scratch, "sale_records")
+
+
+def test_each_day_is_a_batch_and_a_growing_day_is_completed(spark, sf001, scratch):
+    """The first load stops at noon of a day, the second brings the rest of it."""
+    sales_book = spark.read.schema(schemas.SALE_RECORDS).parquet(os.path.join(sf001, "sale_records.parquet"))
+    noon = F.lit("2023-03-01 12:00:00").cast("timestamp_ntz")
+    some = sales_book.where(F.col("loaded_at") < F.lit("2023-03-10").cast("timestamp_ntz"))
+    target, day = os.path.join(scratch, "keyed"), F.to_date("loaded_at")
+    for part in (some.where(F.col("loaded_at") < noon), some, some):
+        loads.append_keyed_batches(part, target, day, ["loaded_at", "sale_id"])
+    rows = spark.read.parquet(target)
+    expected = [(i, r.sale_id) for i, r in enumerate(some.orderBy("loaded_at", "sale_id").collect(), 1)]
+    assert [(r.key, r.sale_id) for r in rows.orderBy("key").collect()] == expected
+    assert rows.groupBy("batch").agg(F.countDistinct(day).alias("days")).where("days > 1").isEmpty()
+    assert loads.committed_batches(spark, target).count() == rows.select("batch").distinct().count() > 10
+
+
+def test_runs_that_arrive_after_their_day_was_merged(spark, sf0001, scratch):
+    """The statistics are merged at noon and again in the evening."""
+    log = spark.read.schema(schemas.EXEC_RUNS).parquet(os.path.join(sf0001, "exec_runs.parquet"))
+    middle = log.agg(F.expr("percentile_approx(collected_at, 0.5)")).first()[0]
+    target = os.path.join(scratch, "stats")
+    for name, part in (("noon", log.where(F.col("collected_at") <= F.lit(str(middle)).cast("timestamp_ntz"))), ("evening", log)):
+        part.write.parquet(f"{scratch}/{name}/exec_runs.parquet")
+        out = tables.query_stats_upsert(spark, f"{scratch}/{name}", target=target)
+        assert_same(out, STATS_SQL, f"{scratch}/{name}")
+
+
+def test_insert_into_listed_columns(spark, scratch):
+    from gristmill.sources.catalog import create_table, insert_select
+    schema = spark.createDataFrame([], "a int, b string, c decimal(5,2)").schema
+    create_table(spark, "listed_columns", schema, f"{scratch}/listed", replace=True)
+    insert_select(spark.range(2).selectExpr("id + 0.5", "id"), "listed_columns", ["c", "a"])
+    assert sorted(map(tuple, spark.table("listed_columns").collect())) == [(0, None, Decimal("0.50")), (1, None, Decimal("1.50"))]
+    with pytest.raises(ValueError, match="2 values for 1 columns"):
+        insert_select(spark.range(2).selectExpr("id", "id"), "listed_columns", ["a"])
+    spark.sql("DROP TABLE listed_columns")
