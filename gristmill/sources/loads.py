@@ -87,10 +87,11 @@ def append_keyed_batches(source: DataFrame, target: str, batch_of: Column, order
     numbering them with gap-free keys that continue from the last committed key.
 
     Rows are keyed within and across batches by ``order_by`` (which must be unique), so the
-    final table gives each row its 1-based rank over the whole input. Each batch is a partition and
-    a record of its own. Up to ``max_batches`` pending ones are numbered and written by one job, and
-    recorded together. A batch that was loaded while it was still growing is completed by the next
-    call, as one more batch. Returns how many batches were written.
+    final table gives each row its 1-based rank over the whole input. Each batch has a number
+    and a record of its own. Up to ``max_batches`` pending ones are written by one job, into one
+    partition, so that a long backlog does not become as many small files, and recorded together.
+    A batch that was loaded while it was still growing is completed by the next call, as one more
+    batch. Returns how many batches were written.
     """
     spark = source.sparkSession
     mark, last_key, number = _last_committed(spark, target)
@@ -104,8 +105,8 @@ def append_keyed_batches(source: DataFrame, target: str, batch_of: Column, order
         return 0
     keyed = identity_keys(pending.where(F.col("_batch") <= F.lit(days[-1])), order_by, start=last_key + 1, key=key)
     numbers = spark.createDataFrame([(day, number + i) for i, day in enumerate(days)], "_batch date, batch int")
-    write_partitions(keyed.join(F.broadcast(numbers), "_batch").drop("_batch"), target, ["batch"])
-    written = spark.read.parquet(target).where(F.col("batch").between(number, number + len(days) - 1))
+    write_partitions(keyed.join(F.broadcast(numbers), "_batch").drop("_batch").withColumn("load", F.lit(number)), target, ["load"])
+    written = spark.read.parquet(target).where(F.col("load") == number)
     _record(written.groupBy("batch").agg(F.max(batch_of).alias("mark"), F.max(key).alias("last_key")), target)
     return len(days)
 
