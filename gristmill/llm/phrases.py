@@ -30,9 +30,11 @@ BREAK = b"\n"       # stands between the pieces that phrases can't cross
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + 9 * BREAK)
 # The occurrences of a block are packed: per place the number of its word, or 0 at a break, per number
 # the word's 64-bit id, and the places at which phrases start, in order.
-# Below them, in rows of their own, come the phrases of the block and how often it has each.
-_WORDS = "lang string, words binary, ids binary, starts binary, phrase string, hash bigint, n bigint"
-_PHRASES = "words binary, ids binary, starts binary, before bigint, last bigint, hash bigint, n bigint"
+# Words start at every place but the breaks, so theirs are left out. The words of a block, and how often
+# it has each, come below in rows of their own.
+_OCCURRENCES = "words binary, ids binary, starts binary"
+_WORDS = f"lang string, {_OCCURRENCES}, phrase string, hash bigint, n bigint"
+_COUNTS = "before bigint, last bigint, hash bigint, n bigint"
 _KINDS = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64()}
 
 
@@ -45,7 +47,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, names = tokens.indices.to_numpy(), tokens.dictionary         # a break comes first, so its number is 0
         seed = xxhash.xxh32_intdigest(lang)
         ids = np.array([xxhash.xxh3_64_intdigest(name, seed) for name in names.to_pylist()], np.uint64).view(np.int64)
-        yield _rows(_WORDS, lang=[lang], words=[words.tobytes()], ids=[ids.tobytes()], starts=[np.flatnonzero(words).astype(np.int32).tobytes()])
+        yield _rows(_WORDS, lang=[lang], words=[words.tobytes()], ids=[ids.tobytes()], starts=[b""])
         yield _rows(_WORDS, lang=[lang] * len(ids[1:]), phrase=names[1:].cast(pa.string()), hash=ids[1:], n=np.bincount(words)[1:])
 
     waiting: dict[str, list[str]] = {}
@@ -70,8 +72,8 @@ def _rows(schema: str, **columns) -> pa.RecordBatch:
                                        for name, kind in fields], names=[name for name, _ in fields])
 
 
-def _extended(size: int, frequent: Broadcast):
-    """The occurrences of ``size`` words that begin with a frequent phrase, and how often a block has each.
+def _extended(size: int, frequent: Broadcast, counted: bool):
+    """The occurrences of ``size`` words that begin with a frequent phrase, or how often a block has each.
 
     Words of a piece stand in consecutive places, and a break takes a place of its own. Phrases and
     words are both in order of their places, so joining a phrase with the word after it is a merge.
@@ -80,6 +82,8 @@ def _extended(size: int, frequent: Broadcast):
         for batch in batches:
             for columns in zip(*(batch.column(name) for name in ("words", "ids", "starts")), strict=True):
                 words, ids, starts = (np.frombuffer(packed.as_buffer(), kind) for packed, kind in zip(columns, (np.int32, np.int64, np.int32)))
+                if size == 2:
+                    starts = np.flatnonzero(words)
                 before = _hashes(size - 1, words, ids, starts)
                 kept = _held(frequent.value, before)
                 starts, before = starts[kept], before[kept]
@@ -89,12 +93,14 @@ def _extended(size: int, frequent: Broadcast):
                     left[starts + at] = words[starts + at]
                 met = left[starts + size - 1] > 0
                 starts, before = starts[met], before[met]
+                if not counted:
+                    yield _rows(_OCCURRENCES, words=[left[:-1].tobytes()], ids=[ids.tobytes()], starts=[starts.astype(np.int32).tobytes()])
+                    continue
                 last = ids[left[starts + size - 1]]
                 codes, hashes = pd.factorize((mixed(before) + last.view(np.uint64)).view(np.int64))
                 parts = np.zeros((2, len(hashes)), np.int64)
                 parts[:, codes] = before.view(np.int64), last
-                yield _rows(_PHRASES, words=[left[:-1].tobytes()], ids=[ids.tobytes()], starts=[starts.tobytes()])
-                yield _rows(_PHRASES, hash=hashes, n=np.bincount(codes, minlength=len(hashes)), before=parts[0], last=parts[1])
+                yield _rows(_COUNTS, hash=hashes, n=np.bincount(codes, minlength=len(hashes)), before=parts[0], last=parts[1])
     return run
 
 
@@ -130,22 +136,22 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, support: int = SUP
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").where("text is not null")
     blocks = stored(texts.mapInArrow(_blocks, _WORDS), "occurrences")
-    totals = stored(blocks.where("words is not null").groupBy("lang").agg(F.sum(F.octet_length("starts") / 4).cast("long").alias("n")), "word-totals")
+    totals = stored(blocks.where("hash is not null").groupBy("lang").agg(F.sum("n").alias("n")), "word-totals")
     words = stored(blocks.where("hash is not null").groupBy("lang", "phrase", "hash")
                    .agg(F.sum("n").alias("n")).where(F.col("n") >= support), "phrases")
     found, context = [words], docs.sparkSession.sparkContext
     for size in range(2, longest + 1):
         frequent = context.broadcast(_filter(found[-1]))
-        grown = stored(blocks.where("words is not null").select("words", "ids", "starts")
-                       .mapInArrow(_extended(size, frequent), _PHRASES), "occurrences")
-        discard(blocks)
-        frequent.destroy()
-        groups = (grown.where("hash is not null").groupBy("hash", "before", "last")
+        occurrences = blocks.where("words is not null").select("words", "ids", "starts")
+        groups = (occurrences.mapInArrow(_extended(size, frequent, True), _COUNTS).groupBy("hash", "before", "last")
                   .agg(F.sum("n").alias("n")).where(F.col("n") >= support))
         named = (groups.join(found[-1].select("lang", "phrase", F.col("hash").alias("before")), "before")
                  .join(words.select(F.col("phrase").alias("word"), F.col("hash").alias("last")), "last"))
         found.append(stored(named.select("lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "hash", "n"), "phrases"))
-        blocks = grown
+        if size < longest:
+            grown = stored(occurrences.mapInArrow(_extended(size, frequent, False), _OCCURRENCES), "occurrences")
+            discard(blocks)
+            blocks = grown
     discard(blocks)
     return totals, [phrases.drop("hash") for phrases in found]
 
