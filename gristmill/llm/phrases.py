@@ -30,25 +30,24 @@ BREAK = b"\n"       # stands between the pieces that phrases can't cross
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + 9 * BREAK)
 # The occurrences of a block are packed: per place the number of its word, or 0 at a break, per number
 # the word's 64-bit id, and the places at which phrases start, in order.
-# Words start at every place but the breaks, so theirs are left out. The words of a block, and how often
-# it has each, come below in rows of their own.
 _OCCURRENCES = "words binary, ids binary, starts binary"
-_WORDS = f"lang string, {_OCCURRENCES}, phrase string, hash bigint, n bigint"
+_WORDS = "lang string, phrase string, hash bigint, n bigint"
 _COUNTS = "before bigint, last bigint, hash bigint, n bigint"
 _KINDS = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64()}
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts in one language: the occurrences of all words, and the words with their counts."""
-    def block(lang: str, texts: list[str]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], counted: bool) -> Iterator[pa.RecordBatch]:
+    """For blocks of texts in one language, the occurrences of all words, or how often each one occurs."""
+    def block(lang: str, texts: list[str]) -> pa.RecordBatch:
         plain = "\n".join(["", *texts]).encode().translate(_PLAIN).replace(BREAK, b" " + BREAK + b" ")
         tokens = pc.split_pattern(pa.array([plain], pa.large_binary()), pattern=b" ").values
         tokens = tokens.filter(pc.not_equal(tokens, b"")).dictionary_encode()
         words, names = tokens.indices.to_numpy(), tokens.dictionary         # a break comes first, so its number is 0
         seed = xxhash.xxh32_intdigest(lang)
         ids = np.array([xxhash.xxh3_64_intdigest(name, seed) for name in names.to_pylist()], np.uint64).view(np.int64)
-        yield _rows(_WORDS, lang=[lang], words=[words.tobytes()], ids=[ids.tobytes()], starts=[b""])
-        yield _rows(_WORDS, lang=[lang] * len(ids[1:]), phrase=names[1:].cast(pa.string()), hash=ids[1:], n=np.bincount(words)[1:])
+        if counted:
+            return _rows(_WORDS, lang=[lang] * len(ids[1:]), phrase=names[1:].cast(pa.string()), hash=ids[1:], n=np.bincount(words)[1:])
+        return _rows(_OCCURRENCES, words=[words.tobytes()], ids=[ids.tobytes()], starts=[np.flatnonzero(words).astype(np.int32).tobytes()])
 
     waiting: dict[str, list[str]] = {}
     sizes: Counter[str] = Counter()
@@ -58,18 +57,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting.setdefault(lang, []).append(text)
             sizes[lang] += len(text)
             if sizes[lang] >= BLOCK_CHARS:
-                yield from block(lang, waiting.pop(lang))
+                yield block(lang, waiting.pop(lang))
                 del sizes[lang]
-    for lang, texts in waiting.items():
-        yield from block(lang, texts)
+    yield from (block(lang, texts) for lang, texts in waiting.items())
 
 
 def _rows(schema: str, **columns) -> pa.RecordBatch:
-    """Rows with the given columns; the others are null."""
-    length = len(next(iter(columns.values())))
     fields = [field.split(" ") for field in schema.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(columns[name], _KINDS[kind]) if name in columns else pa.nulls(length, _KINDS[kind])
-                                       for name, kind in fields], names=[name for name, _ in fields])
+    return pa.RecordBatch.from_arrays([pa.array(columns[name], _KINDS[kind]) for name, kind in fields], names=[name for name, _ in fields])
 
 
 def _extended(size: int, frequent: Broadcast, counted: bool):
@@ -82,8 +77,6 @@ def _extended(size: int, frequent: Broadcast, counted: bool):
         for batch in batches:
             for columns in zip(*(batch.column(name) for name in ("words", "ids", "starts")), strict=True):
                 words, ids, starts = (np.frombuffer(packed.as_buffer(), kind) for packed, kind in zip(columns, (np.int32, np.int64, np.int32)))
-                if size == 2:
-                    starts = np.flatnonzero(words)
                 before = _hashes(size - 1, words, ids, starts)
                 kept = _held(frequent.value, before)
                 starts, before = starts[kept], before[kept]
@@ -135,14 +128,13 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, support: int = SUP
     Phrases are told apart by 64-bit hashes.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").where("text is not null")
-    blocks = stored(texts.mapInArrow(_blocks, _WORDS), "occurrences")
-    totals = stored(blocks.where("hash is not null").groupBy("lang").agg(F.sum("n").alias("n")), "word-totals")
-    words = stored(blocks.where("hash is not null").groupBy("lang", "phrase", "hash")
-                   .agg(F.sum("n").alias("n")).where(F.col("n") >= support), "phrases")
+    counts = stored(texts.mapInArrow(lambda batches: _blocks(batches, True), _WORDS).groupBy("lang", "phrase", "hash")
+                    .agg(F.sum("n").alias("n")), "words")
+    totals, words = counts.groupBy("lang").agg(F.sum("n").alias("n")), counts.where(F.col("n") >= support)
     found, context = [words], docs.sparkSession.sparkContext
+    occurrences = stored(texts.mapInArrow(lambda batches: _blocks(batches, False), _OCCURRENCES), "occurrences")
     for size in range(2, longest + 1):
         frequent = context.broadcast(_filter(found[-1]))
-        occurrences = blocks.where("words is not null").select("words", "ids", "starts")
         groups = (occurrences.mapInArrow(_extended(size, frequent, True), _COUNTS).groupBy("hash", "before", "last")
                   .agg(F.sum("n").alias("n")).where(F.col("n") >= support))
         named = (groups.join(found[-1].select("lang", "phrase", F.col("hash").alias("before")), "before")
@@ -150,9 +142,9 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, support: int = SUP
         found.append(stored(named.select("lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "hash", "n"), "phrases"))
         if size < longest:
             grown = stored(occurrences.mapInArrow(_extended(size, frequent, False), _OCCURRENCES), "occurrences")
-            discard(blocks)
-            blocks = grown
-    discard(blocks)
+            discard(occurrences)
+            occurrences = grown
+    discard(occurrences)
     return totals, [phrases.drop("hash") for phrases in found]
 
 
