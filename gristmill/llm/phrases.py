@@ -7,7 +7,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -29,7 +28,8 @@ SLOTS = 27                  # a filter of frequent phrases has 2 ** SLOTS bits,
 BREAK = b"\n"       # stands between the pieces that phrases can't cross
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + 9 * BREAK)
 # The occurrences of a block are packed: per place the number of its word, or 0 at a break, per number
-# the word's 64-bit id, and the places at which phrases start, in order.
+# the word's 64-bit id, and the places at which phrases start, in order. Words start at every place but the
+# breaks, so theirs are left out.
 _OCCURRENCES = "words binary, ids binary, starts binary"
 _WORDS = "lang string, phrase string, hash bigint, n bigint"
 _COUNTS = "before bigint, last bigint, hash bigint, n bigint"
@@ -47,7 +47,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], counted: bool) -> Iterator[pa.Rec
         ids = np.array([xxhash.xxh3_64_intdigest(name, seed) for name in names.to_pylist()], np.uint64).view(np.int64)
         if counted:
             return _rows(_WORDS, lang=[lang] * len(ids[1:]), phrase=names[1:].cast(pa.string()), hash=ids[1:], n=np.bincount(words)[1:])
-        return _rows(_OCCURRENCES, words=[words.tobytes()], ids=[ids.tobytes()], starts=[np.flatnonzero(words).astype(np.int32).tobytes()])
+        return _rows(_OCCURRENCES, words=[words.tobytes()], ids=[ids.tobytes()], starts=[b""])
 
     waiting: dict[str, list[str]] = {}
     sizes: Counter[str] = Counter()
@@ -75,8 +75,11 @@ def _extended(size: int, frequent: Broadcast, counted: bool):
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            pa.default_memory_pool().release_unused()       # the executor needs it for its counts
             for columns in zip(*(batch.column(name) for name in ("words", "ids", "starts")), strict=True):
                 words, ids, starts = (np.frombuffer(packed.as_buffer(), kind) for packed, kind in zip(columns, (np.int32, np.int64, np.int32)))
+                if size == 2:
+                    starts = np.flatnonzero(words).astype(np.int32)
                 before = _hashes(size - 1, words, ids, starts)
                 kept = _held(frequent.value, before)
                 starts, before = starts[kept], before[kept]
@@ -87,10 +90,11 @@ def _extended(size: int, frequent: Broadcast, counted: bool):
                 met = left[starts + size - 1] > 0
                 starts, before = starts[met], before[met]
                 if not counted:
-                    yield _rows(_OCCURRENCES, words=[left[:-1].tobytes()], ids=[ids.tobytes()], starts=[starts.astype(np.int32).tobytes()])
+                    yield _rows(_OCCURRENCES, words=[left[:-1].tobytes()], ids=[ids.tobytes()], starts=[starts.tobytes()])
                     continue
                 last = ids[left[starts + size - 1]]
-                codes, hashes = pd.factorize((mixed(before) + last.view(np.uint64)).view(np.int64))
+                phrases = pa.array((mixed(before) + last.view(np.uint64)).view(np.int64)).dictionary_encode()
+                codes, hashes = phrases.indices.to_numpy(), phrases.dictionary
                 parts = np.zeros((2, len(hashes)), np.int64)
                 parts[:, codes] = before.view(np.int64), last
                 yield _rows(_COUNTS, hash=hashes, n=np.bincount(codes, minlength=len(hashes)), before=parts[0], last=parts[1])
