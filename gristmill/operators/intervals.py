@@ -52,3 +52,39 @@ def peak_by_hour(intervals: DataFrame, start: str, length_us: str, amount: str)
             .agg(F.min(F.struct((-F.col("amount")).alias("less"), "at")).alias("peak"), F.max("count").alias("most")).where("most > 0")
             .select(from_wall_micros("hour").alias("hour_start"), (-F.col("peak.less")).alias("peak"),
                     from_wall_micros("peak.at").alias("peak_at"), "most"))
+
+
+def session_parts(runs: DataFrame, idle_us: int) -> DataFrame:
+    """Totals of ``runs`` per session id, slot of ``idle_us`` and statement, from which :func:`sessions` finds sessions.
+
+    Runs of one slot start less than the idle time apart, so they always share a session. Parts of
+    separate sets of runs can be put together by union, whatever the order in which runs came.
+    A run without a start is left out; a missing or negative duration counts as 0.
+    """
+    timed = runs.where(F.col("ts").isNotNull()).withColumns({
+        "start": wall_micros("ts"), "took": F.greatest(F.coalesce("elapsed_us", F.lit(0)), F.lit(0))})
+    return timed.groupBy("session_id", _floor("start", idle_us).alias("slot"), "query_id").agg(
+        F.min("start").alias("start"), F.max(F.col("start") + F.col("took")).alias("end"), F.count(F.lit(1)).alias("runs"),
+        F.count_if("spilled").alias("spills"), F.sum("took").alias("elapsed_us"), F.max("granted_kb").alias("max_granted_kb"))
+
+
+def sessions(parts: DataFrame, idle_us: int) -> DataFrame:
+    """One row per session, from its :func:`session_parts`.
+
+    A session of a ``session_id`` ends when no run starts within ``idle_us`` after the latest end
+    so far. The only ordered scan is over one row per session id and slot, so its length follows
+    the calendar and not the number of runs.
+    """
+    order = Window.partitionBy("session_id").orderBy("slot")
+    latest = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    slots = (parts.groupBy("session_id", "slot").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+             .withColumn("begins", F.when(latest.isNull() | (F.col("start") > latest + idle_us), F.col("start")))
+             .select(F.col("session_id").alias("of_id"), F.col("slot").alias("of_slot"), F.max("begins").over(order).alias("session_start")))
+    own = parts["session_id"].eqNullSafe(slots["of_id"]) & (parts["slot"] == slots["of_slot"])
+    totals = [F.max("end").alias("end"), *[F.sum(c).alias(c) for c in ("runs", "spills", "elapsed_us")],
+              F.max("max_granted_kb").alias("max_granted_kb")]
+    # Statements are combined first, so that counting them needs no set per session.
+    found = (parts.join(slots, own).groupBy("session_id", "session_start", "query_id").agg(*totals)
+             .groupBy("session_id", "session_start").agg(F.count("query_id").alias("statements"), *totals))
+    return found.select("session_id", from_wall_micros("session_start").alias("session_start"), from_wall_micros("end").alias("session_end"),
+                        "runs", "statements", "spills", "elapsed_us", "max_granted_kb")
