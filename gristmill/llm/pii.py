@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gristmill.llm.spans import with_matches
+from gristmill.llm.spans import replaced, walk, with_matches
 from gristmill.llm.storage import BROADCAST_IDS, sized, stored
 
 # Formats, in the order in which spans are listed. The look-behinds and possessive quantifiers
@@ -83,7 +81,7 @@ def _word(found: Column) -> Column:
 
 def _words() -> Column:
     """The distinct words of ``text``, hashed, without those that touch a base span."""
-    outside = _replaced(F.coalesce("text", F.lit("")), F.array_sort("base"), lambda span: F.lit(COVER))
+    outside = replaced(F.coalesce("text", F.lit("")), F.array_sort("base"), lambda span: F.lit(COVER))
     words = F.filter(F.split(outside, f"[^{WORD}{COVER}]+"), lambda w: (w != "") & ~w.contains(COVER))
     return F.array_distinct(F.transform(words, _word))
 
@@ -132,19 +130,17 @@ def revealing_words(found: DataFrame, support: int = SUPPORT, least: float = GEN
 
 def _terms(remove_at: float) -> Column:
     """The spans of all words of ``text`` that are in ``hidden``, outside every base span."""
-    def step(done: Column, piece: Column) -> Column:
-        end = done["at"] + F.char_length(piece)
+    def step(at: Column, piece: Column, _: Column) -> tuple[Column, Column]:
+        end = at + F.char_length(piece)
         place = F.array_position("hidden.word", _word(piece)).cast("int")
-        apart = ~F.exists("base", lambda b: (b["start"] < end) & (done["at"] < b["end"]))
+        apart = ~F.exists("base", lambda b: (b["start"] < end) & (at < b["end"]))
         kind = F.when(F.get("hidden.reveals", place - 1) >= remove_at, "removed").otherwise("generalised")
-        span = F.struct(done["at"].alias("start"), end.alias("end"), kind.alias("kind"), F.lower(piece).alias("found"))
-        return F.struct(end.alias("at"), F.when((place > 0) & apart, F.concat(done["spans"], F.array(span)).cast(SPAN))
-                        .otherwise(done["spans"]).alias("spans"))
+        span = F.struct(at.alias("start"), end.alias("end"), kind.alias("kind"), F.lower(piece).alias("found"))
+        return end, F.when((place > 0) & apart, F.array(span)).otherwise(none)
 
     pieces = F.split("text", f"(?<=[^{WORD}])(?=[{WORD}])|(?<=[{WORD}])(?=[^{WORD}])")
     none = F.array().cast(SPAN)
-    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(F.size("hidden") > 0, spans).otherwise(none)
+    return F.when(F.size("hidden") > 0, walk(pieces, step, SPAN)).otherwise(none)
 
 
 def sanitise(docs: DataFrame, support: int = SUPPORT, generalise_at: float = GENERALISE_AT,
@@ -165,23 +161,10 @@ def sanitise(docs: DataFrame, support: int = SUPPORT, generalise_at: float = GEN
     hidden = (revealing_words(found, support, generalise_at).groupBy("row")
               .agg(F.collect_list(F.struct("word", "reveals")).alias("hidden")))
     rows = found.join(sized(stored(hidden, "revealing-terms")), "row", "left").withColumn("terms", _terms(remove_at))
-    return rows.withColumn("clean_text", _replaced(F.col("text"), F.array_sort(F.concat("base", "terms")), _name)).select(
+    return rows.withColumn("clean_text", replaced(F.col("text"), F.array_sort(F.concat("base", "terms")), _name)).select(
         *docs.columns, "base", "terms", "clean_text")
 
 
 def _name(span: Column) -> Column:
     return F.when(span["kind"] == "removed", "").when(span["kind"] == "generalised", "[WORD]").otherwise(
         F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-
-
-def _replaced(text: Column, spans: Column, name: Callable[[Column], Column]) -> Column:
-    """``text`` with each span replaced by its name."""
-    def step(done: Column, s: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(
-            s["start"] >= done["at"], F.concat(done["parts"], F.array(before, name(s)))).otherwise(done["parts"]).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    cut = F.aggregate(spans, start, step, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.char_length(text))))
-    return F.when(F.size(spans) > 0, cut).otherwise(text)
