@@ -124,8 +124,7 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
     ``doc_id, size, text_crc32, law, shard, slot, grown_shard``.
     """
-    tree = sharding.even_tree(SHARDS)
-    placed = sharding.shard_documents(table(spark, root, "documents"), tree, sharding.grown(tree, SHARDS))
+    placed = sharding.shard_documents(table(spark, root, "documents"), sharding.shard_tree(SHARDS), sharding.shard_tree(SHARDS + 1))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard",
                          F.col("slot").cast("long").alias("slot"), "grown_shard")
 

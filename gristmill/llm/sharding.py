@@ -31,6 +31,15 @@ def grown(tree: Tree, shard: int, weight: float = 1.0) -> Tree:
     return tree | {f"region-of-{shard}": {"rack0": {shard: weight}}}
 
 
+def shard_tree(shards: int, first: int = 16) -> Tree:
+    """The tree of ``shards`` shards of a store that began with ``first``.
+
+    The first ones are dealt evenly to regions and racks; each later one has a region of its own.
+    So there is one layout for every number of shards, and raising it only moves rows into the new shards.
+    """
+    return reduce(grown, range(first, shards), even_tree(min(shards, first)))
+
+
 def _weight(node: float | dict) -> float:
     return sum(map(_weight, node.values())) if isinstance(node, dict) else node
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gristmill.llm.components import connected_components
-from gristmill.llm.storage import stored
+from gristmill.llm.storage import own_prefix, stored
 
 COSINE = 0.9
 SAMPLE = 20_000         # vectors that lists and codes are fitted on, at most
@@ -106,9 +106,9 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", column: str = "embe
     Two rows are linked if the cosine of their vectors, in double precision, is at least
     ``cosine``. ``component_id`` is the smallest key that links lead to, and ``kept`` marks the
     rows that are their component's own. Equal vectors are searched once, whatever their number.
-    Null, empty and zero vectors, and those with null or non-finite values, link with nothing, and
-    so do vectors of other than the most frequent length. Columns named as the added ones are
-    replaced.
+    Null, empty and zero vectors, and those with null or non-finite values, link with nothing.
+    Vectors of different lengths are never linked; each length has lists and codes of its own.
+    An empty table gives an empty result. Columns named as the added ones are replaced.
 
     Every vector is stored in the inverted list of its nearest centre, as codes of its residual,
     and looked up in ``probes`` lists. Centres within link distance of each other share a list, so
@@ -118,17 +118,16 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", column: str = "embe
     in which neither vector's probes include the other's list.
     """
     vectors = vectors.drop("n_links", "component_id", "kept")
-    values = F.col(column)
+    values, hashed = F.col(column), own_prefix(vectors) + "key"
     sound = (F.size(values) > 0) & F.forall(values, lambda v: v.isNotNull() & (F.abs(v) < float("inf"))) & F.exists(values, lambda v: v != 0)
-    keyed = vectors.withColumn("key", F.when(F.coalesce(sound, F.lit(False)), F.xxhash64(values)))
-    rows = stored(keyed.where("key is not null").groupBy("key").agg(
+    keyed = vectors.withColumn(hashed, F.when(F.coalesce(sound, F.lit(False)), F.xxhash64(values)))
+    rows = stored(keyed.where(F.col(hashed).isNotNull()).groupBy(F.col(hashed).alias("key")).agg(
         F.count(F.lit(1)).alias("copies"), F.min(key).alias("first_id"), F.first(column).alias("vector")), "vectors")
-    common = rows.groupBy(F.size("vector").alias("d")).agg(F.sum("copies").alias("n")).orderBy(F.desc("n"), "d").first()
-    if common is None:
-        return vectors.drop(column).withColumns({"n_links": F.lit(0).cast("long"), "component_id": F.col(key), "kept": F.lit(True)})
-    fitting = rows.where(F.size("vector") == common.d)
-    lists = int(min(MOST_LISTS, max(1, fitting.count() // LIST_ROWS)))
-    found = stored(_searched(fitting, fit_codebook(fitting, lists, cosine), cosine, probes), "vector-links")
+    found = rows.select("key", F.col("key").alias("other"), F.col("copies").alias("links")).where("false")
+    for length, count in rows.groupBy(F.size("vector")).count().where("count > 1").orderBy("count").collect():
+        alike = rows.where(F.size("vector") == length)
+        lists = int(min(MOST_LISTS, max(1, count // LIST_ROWS)))
+        found = found.unionByName(stored(_searched(alike, fit_codebook(alike, lists, cosine), cosine, probes), "vector-links"))
 
     parts = connected_components(found.select(F.col("key").alias("a"), F.col("other").alias("b")))
     degrees = found.groupBy("key").agg(F.sum("links").alias("links"))
@@ -136,8 +135,8 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", column: str = "embe
              .withColumn("component", F.coalesce("component", "key")))
     smallest = parts.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labels = (parts.join(smallest, "component").join(degrees, "key", "left")
-              .select("key", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    return (keyed.drop(column).join(stored(labels, "vector-labels"), "key", "left")
+              .select(F.col("key").alias(hashed), "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    return (keyed.drop(column).join(stored(labels, "vector-labels"), hashed, "left")
             .withColumn("n_links", F.coalesce("n_links", F.lit(0))).withColumn("component_id", F.coalesce("component_id", key))
             .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id")))
             .select(*[c for c in vectors.columns if c != column], "n_links", "component_id", "kept"))
@@ -156,8 +155,8 @@ def _searched(rows: DataFrame, book: Codebook, cosine: float, probes: int) -> Da
                 "key": batch.column("key"), "copies": batch.column("copies"), "vector": batch.column("vector"),
                 "probes": pa.array(list(near), pa.list_(pa.int32())), "codes": pa.array([c.tobytes() for c in codes], pa.binary())})
 
-    schema = "key long, copies long, vector array<float>, probes array<int>, codes binary"
-    indexed = stored(rows.select("key", "copies", F.col("vector").cast("array<float>").alias("vector")).mapInArrow(index, schema), "vector-index")
+    schema = f"key long, copies long, vector {rows.schema['vector'].dataType.simpleString()}, probes array<int>, codes binary"
+    indexed = stored(rows.select("key", "copies", "vector").mapInArrow(index, schema), "vector-index")
     # A list is cut into blocks, and so are the vectors looked up in it; each pair of blocks is a task.
     homes = indexed.groupBy(F.get("probes", F.lit(0)).alias("list")).agg(F.count(F.lit(1)).alias("rows"))
     seekers = indexed.select(F.explode("probes").alias("list")).groupBy("list").agg(F.count(F.lit(1)).alias("seekers"))

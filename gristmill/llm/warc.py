@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Iterator
 
@@ -15,6 +16,7 @@ CHUNK_BYTES = 1 << 20       # payload bytes in one record; a longer payload goes
 LEAST_SHARED = 100          # bytes from which equal payloads are stored once
 END = "\r\n\r\n"            # ends a record, and a record's headers
 START = "WARC/1.0\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"    # the format's name for such revisits
 
 
 def _chunks(payload: bytes, size: int) -> Iterator[bytes]:
@@ -51,7 +53,7 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES)
     the others revisit it. A payload beyond ``chunk_bytes`` is segmented: a response with its
     first chunk, then continuations, each with the digest of the payload up to its end. Repeated
     rows are written each; if one is a response, so are those with the same ``page_id``.
-    An empty table writes an archive without records.
+    An empty table writes an archive without records. All records carry the time of writing.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"), F.sha2(html.cast("binary"), 256).alias("digest"))
@@ -61,12 +63,14 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES)
     rows = rows.join(sized(shared), F.col("digest") == F.col("shared_digest"), "left").withColumn(
         "refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id")))
 
+    written = dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready, size = [], 0
         for number, batch in enumerate(batches):
             for at in range(batch.num_rows):
                 row = {name: batch.column(name)[at].as_py() for name in batch.schema.names}
-                for record in _page_records(row, f"{number}-{at}", chunk_bytes):
+                for record in _page_records(row, f"{number}-{at}", chunk_bytes, written):
                     ready.append(record)
                     size += len(record)
                     if size >= chunk_bytes:
@@ -80,26 +84,29 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES)
      .write.option("lineSep", END).option("compression", "gzip").text(path))
 
 
-def _page_records(row: dict, place: str, chunk_bytes: int) -> Iterator[str]:
+def _page_records(row: dict, place: str, chunk_bytes: int, written: str) -> Iterator[str]:
     payload = row["html"].encode()
     name = f"<urn:page:{row['page_id']}>"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}{END}"
-    headers = {"WARC-Record-ID": name, "WARC-Target-URI": row["url"] and "".join(row["url"].split()), "WARC-Payload-Digest": f"sha256:{row['digest']}",
+    headers = {"WARC-Record-ID": name, "WARC-Date": written, "WARC-Target-URI": row["url"] and "".join(row["url"].split()), "WARC-Payload-Digest": f"sha256:{row['digest']}",
                "Content-Type": "application/http; msgtype=response"}
     if row["refers_to"] is not None:
-        yield _record("revisit", headers | {"WARC-Refers-To": f"<urn:page:{row['refers_to']}>"}, http)
+        yield _record("revisit", headers | {"WARC-Refers-To": f"<urn:page:{row['refers_to']}>", "WARC-Profile": SAME_PAYLOAD}, http)
         return
     if len(payload) <= chunk_bytes and END + START not in END + row["html"]:
         yield _record("response", headers, http + row["html"])
         return
-    so_far = hashlib.sha256()
+    so_far, size = hashlib.sha256(), 0
     for number, chunk in enumerate(_chunks(payload, chunk_bytes), 1):
         so_far.update(chunk)
+        size += len(chunk)
         segment = {"WARC-Segment-Number": number, "Segment-Row": place, "Digest-So-Far": f"sha256:{so_far.hexdigest()}"}
         if number == 1:
             yield _record("response", headers | segment, http + chunk.decode())
         else:
-            yield _record("continuation", {"WARC-Record-ID": f"<urn:page:{row['page_id']}:{number}>", "WARC-Segment-Origin-ID": name} | segment, chunk.decode())
+            total = len(http) + size if size == len(payload) else None      # stated by the last segment
+            yield _record("continuation", {"WARC-Record-ID": f"<urn:page:{row['page_id']}:{number}>", "WARC-Date": written, "WARC-Segment-Origin-ID": name,
+                                           "WARC-Segment-Total-Length": total} | segment, chunk.decode())
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -61,6 +63,31 @@ def test_similar_vectors(spark, monkeypatch):
     assert vectors.similar_vectors(spark.createDataFrame(odd[:3], "vec_id long, embedding array<float>")).count() == 3
 
 
+def test_each_vector_length_has_its_links(spark):
+    """Two lengths, values that differ beyond single precision, and clashing column names."""
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(v) for v in rng.normal(size=3 + i % 2)]) for i in range(300)] + [(300, [1.0, 1e-12]), (301, [1.0, 2e-12]), (302, [3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("key", F.lit("own"))
+    found = {r.vec_id: r for r in vectors.similar_vectors(table).collect()}
+    for i, v in rows:
+        linked = sum(len(v) == len(w) and i != j and np.dot(v, w) >= 0.9 * np.linalg.norm(v) * np.linalg.norm(w) for j, w in rows)
+        assert (found[i].n_links, found[i].key) == (linked, "own")
+    assert found[301].component_id == 300
+
+
+def test_archives_have_the_fields_that_the_format_requires(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", "x" * 300), (2, "u", "x" * 300), (3, "u", "short")], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/archives", 100)
+    text = "".join(gzip.open(part, "rt", newline="").read() for part in Path(scratch, "archives").glob("*.gz"))
+    records = [dict(line.split(": ", 1) for line in r.split(warc.END)[0].split("\r\n") if line) for r in text.split(warc.START)[1:]]
+    assert len(records) == 5
+    for record in records:
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(record)
+        assert ("WARC-Profile" in record) == (record["WARC-Type"] == "revisit")
+    segments = [r for r in records if "WARC-Segment-Number" in r]
+    assert int(segments[-1]["WARC-Segment-Total-Length"]) == sum(int(r["Content-Length"]) for r in segments)
+
+
 def test_tight_group_keeps_its_links_over_many_lists(spark, monkeypatch):
     monkeypatch.setattr(vectors, "LIST_ROWS", 20)           # 150 lists before those of the group are merged
     rng = np.random.default_rng(8)
