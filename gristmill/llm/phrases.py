@@ -32,7 +32,8 @@ _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\v\f\r", b"abcdefgh
 # breaks, so theirs are left out.
 _OCCURRENCES = "words binary, ids binary, starts binary"
 _WORDS = "lang string, phrase string, hash bigint, n bigint"
-_COUNTS = "before bigint, last bigint, hash bigint, n bigint"
+_COUNTS = "before bigint, hash bigint, n bigint"
+_PARTS = "before bigint, last bigint, hash bigint, n bigint"
 _KINDS = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64()}
 
 
@@ -95,12 +96,20 @@ def _extended(size: int, frequent: Broadcast, counted: bool):
                 last = ids[left[starts + size - 1]]
                 phrases = pa.array((mixed(before) + last.view(np.uint64)).view(np.int64)).dictionary_encode()
                 codes, hashes = phrases.indices.to_numpy(), phrases.dictionary
-                parts = np.zeros((2, len(hashes)), np.int64)
-                parts[:, codes] = before.view(np.int64), last
-                yield _rows(_COUNTS, hash=hashes, n=np.bincount(codes, minlength=len(hashes)), before=parts[0], last=parts[1])
+                first = np.zeros(len(hashes), np.int64)
+                first[codes] = before.view(np.int64)
+                yield _rows(_COUNTS, hash=hashes, n=np.bincount(codes, minlength=len(hashes)), before=first)
     return run
 
 
+def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counted phrases with the id of their last word, which follows from their hash and that of the words before."""
+    for batch in batches:
+        before, hashes = (batch.column(name).to_numpy().view(np.uint64) for name in ("before", "hash"))
+        last = (hashes - mixed(before)).view(np.int64)
+        yield _rows(_PARTS, before=batch.column("before"), last=last, hash=batch.column("hash"), n=batch.column("n"))
+
+
 def _hashes(size: int, words: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The hashes of the phrases of ``size`` words at ``starts``; that of a single word is its id."""
     parts = (ids[words[starts + at]].view(np.uint64) for at in range(size))
@@ -139,8 +148,9 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, support: int = SUP
     occurrences = stored(texts.mapInArrow(lambda batches: _blocks(batches, False), _OCCURRENCES), "occurrences")
     for size in range(2, longest + 1):
         frequent = context.broadcast(_filter(found[-1]))
-        groups = (occurrences.mapInArrow(_extended(size, frequent, True), _COUNTS).groupBy("hash", "before", "last")
-                  .agg(F.sum("n").alias("n")).where(F.col("n") >= support))
+        groups = (occurrences.mapInArrow(_extended(size, frequent, True), _COUNTS).groupBy("hash", "before")
+                  .agg(F.sum("n").alias("n")).where(F.col("n") >= support)
+                  .select("before", "hash", "n").mapInArrow(_with_last, _PARTS))
         named = (groups.join(found[-1].select("lang", "phrase", F.col("hash").alias("before")), "before")
                  .join(words.select(F.col("phrase").alias("word"), F.col("hash").alias("last")), "last"))
         found.append(stored(named.select("lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "hash", "n"), "phrases"))

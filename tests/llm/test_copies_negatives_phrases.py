@@ -115,6 +115,20 @@ def test_phrases(spark):
     assert found == _phrases(rows, 9, 40) and len(found) > 80
 
 
+def test_counted_phrases_move_without_their_last_word(spark, monkeypatch, capsys):
+    """It follows from the phrase's hash and that of the words before, so it need not be shuffled."""
+    def seen(df, name, store=phrases.stored):
+        df.explain()
+        return store(df, name)
+
+    monkeypatch.setattr(phrases, "stored", seen)
+    docs = spark.createDataFrame([("en", "new york state")] * 9, "lang string, text string")
+    _, found = phrases.frequent_phrases(docs, support=9)
+    assert [sorted(r.phrase for r in part.collect()) for part in found] == [["new", "state", "york"], ["new york", "york state"], ["new york state"], []]
+    counted = [line for line in capsys.readouterr().out.splitlines() if re.search(r"Exchange hashpartitioning\(hash#\d+L?, before#", line)]
+    assert len(counted) == 3 and not any("last#" in line for line in counted)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
