@@ -16,7 +16,7 @@ from gristmill.llm.storage import BROADCAST_IDS, sized, stored
 
 SHINGLE = 5             # words in a shingle
 PERCENT = 80            # least intersection, in percent of the union
-SCREEN = 0.4            # share of all shingles, by hash, that the first screening looks at
+SCREEN = 0.3            # share of all shingles, by hash, that the first screening looks at
 BLOCK = 1_000_000       # shingles that one task searches
 PROBE_COST = 0.05       # weight of a long list's length against merging, in DivideSkip's choice
 
@@ -136,21 +136,23 @@ def _searched(full: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """``(set_key, other, links)`` from searching all groups of candidate sets, block by block.
 
     Small groups share a block. A group beyond ``BLOCK`` shingles is cut into parts by hash, and
-    each pair of its parts makes a block, so no task needs more than two parts at a time.
+    each pair of its parts makes a block, so no task needs more than two parts at a time. Sets get
+    their blocks by key, and only then are their shingles moved, once.
     """
-    members = full.join(groups, F.col("set_key") == F.col("node"))
-    sizes = stored(members.groupBy("component").agg(F.sum(F.size("shingles")).alias("size")), "group-sizes")
+    counts = full.select(F.col("set_key").alias("node"), F.size("shingles").alias("n"))
+    sizes = stored(counts.join(groups, "node").groupBy("component").agg(F.sum("n").alias("size")), "group-sizes")
     total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     bins = total // BLOCK + 1
     parts = F.floor(F.col("size") / BLOCK) + 1
-    placed = (members.join(sizes, "component").withColumn("parts", parts)
-              .withColumn("part", F.pmod(F.xxhash64("set_key"), F.col("parts")))
+    placed = (groups.join(sizes, "component").withColumn("parts", parts)
+              .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .withColumn("low", F.least("part", "with")).withColumn("high", F.greatest("part", "with"))
               .withColumn("block", F.when(F.col("parts") > 1, F.xxhash64("component", "low", "high"))
                           .otherwise(F.pmod(F.xxhash64("component"), F.lit(bins)))))
     across = (F.col("low") != F.col("high")).alias("across")
-    placed = placed.select("block", "set_key", "copies", "part", across, "shingles")
+    placed = sized(stored(placed.select(F.col("node").alias("set_key"), "block", "part", across), "set-blocks"))
+    members = full.join(placed, "set_key").select("block", "set_key", "copies", "part", "across", "shingles")
 
     def search(rows: pa.Table) -> pa.Table:
         shingles = rows.column("shingles").combine_chunks()
@@ -161,7 +163,7 @@ def _searched(full: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         links, parent = block_links(flat, counts, copies, part, percent)
         return pa.table({"set_key": keys, "other": keys[parent], "links": links})
 
-    return placed.groupBy("block").applyInArrow(search, "set_key long, other long, links long")
+    return members.groupBy("block").applyInArrow(search, "set_key long, other long, links long")
 
 
 def block_links(flat: np.ndarray, counts: np.ndarray, copies: np.ndarray, part: np.ndarray,
