@@ -13,13 +13,15 @@ BROADCAST_ROWS = 100_000
 BROADCAST_IDS = 1_000_000       # the same for rows of an id and little else
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, file_rows: int = 0) -> DataFrame:
     """Write ``df`` as Parquet in a fresh shared folder and read it back.
 
     Later steps then start from files that outlive any executor, and nothing is computed twice.
+    Set ``file_rows``, the most rows of a file, if rows are large: a file's rows are buffered by
+    the hundred when written and by the thousand when read, whatever their size.
     """
     path = work_path(df.sparkSession, name, fresh=True)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", file_rows).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

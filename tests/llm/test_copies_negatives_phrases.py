@@ -129,6 +129,18 @@ def test_counted_phrases_move_without_their_last_word(spark, monkeypatch, capsys
     assert len(counted) == 3 and not any("last#" in line for line in counted)
 
 
+def test_only_phrases_that_can_be_frequent_are_counted_one_by_one(spark, monkeypatch):
+    """Rare pairs of frequent words are ruled out before counts are shuffled."""
+    kept = []
+    monkeypatch.setattr(phrases, "discard", kept.append)
+    words = [f"w{i}" for i in range(40)]
+    rows = [("en", f"{a} {b}") for a in words for b in words] + [("en", "new york")] * 90
+    phrases.frequent_phrases(spark.createDataFrame(rows, "lang string, text string"), longest=2)
+    likely = spark.sparkContext.broadcast(phrases._likely(kept[0], 2, phrases.SUPPORT))
+    counted = kept[0].mapInArrow(phrases._counted(2, likely), phrases._PACKED).coalesce(1).mapInArrow(phrases._summed, phrases._COUNTS).collect()
+    assert [r.n for r in counted] == [90]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
